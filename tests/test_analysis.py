@@ -119,10 +119,11 @@ def test_profile_counts(spark, odd):
 def test_masking_covers_nulls_and_owner_sees_originals(spark, odd):
     masked = raw.masked_taster_dimension(spark, odd).collect()
     assert masked and all(r.taster_name == "***RESTRICTED***" and r.taster_twitter == "***RESTRICTED***" for r in masked)
-    owner = raw.masked_taster_dimension(spark, odd, role="OWNER")
-    assert owner.where(F.col("taster_name").isNull()).count() > 0 or owner.count() == len(masked)
     # A user filter runs on masked values: the original names are not reachable.
     assert spark.sql("SELECT * FROM dim_taster_masked WHERE taster_name <> '***RESTRICTED***'").count() == 0
+    owner = raw.masked_taster_dimension(spark, odd, role="OWNER")
+    assert owner.count() == len(masked)
+    assert owner.where(F.col("taster_name") == "***RESTRICTED***").count() == 0
 
 
 def test_check_run_replaces_today_and_keeps_history(spark, sf, tmp_path):
