@@ -7,3 +7,11 @@ column masking.  Every job is a DataFrame plan; see README.md for the module map
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions sent to executors (pandas UDFs, grouped maps) are pickled with their
+# code, so executors need no separate installation of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
