@@ -37,9 +37,9 @@ def hash_key(*cols: str | Column) -> Column:
 
 
 def hash_key_sql(*exprs: str) -> str:
-    """The same key as :func:`hash_key`, written in portable SQL (Spark or DuckDB)."""
+    """The same key as :func:`hash_key`, in DuckDB SQL (``strlen`` counts UTF-8 bytes)."""
     parts = [
-        f"CASE WHEN {e} IS NULL THEN 'N' ELSE CAST(octet_length({e}) AS VARCHAR) || ':' || {e} END"
+        f"CASE WHEN {e} IS NULL THEN 'N' ELSE CAST(strlen({e}) AS VARCHAR) || ':' || {e} END"
         for e in exprs
     ]
     return "(('0x' || substr(md5(" + " || ".join(parts) + "), 1, 15))::BIGINT)"

@@ -134,3 +134,62 @@ def fact_append_batch(spark: SparkSession, source_dir: str, batch_start: dt.date
     appended = wh.read("silver", "fact_wine_review").where(F.col("batch_id") == 1)
     log.info("fact_append_batch: %d rows appended", appended.count())
     return facts.drop("batch_id")
+
+
+# Reference SQL (DuckDB) for the star schema over ``wine_reviews``; keys use the same
+# length-prefixed MD5 encoding as the Spark build.
+def _reference_sql():
+    from vinlake.functions.keys import hash_key_sql
+
+    n = {c: f"NULLIF({c}, '')" for c in
+         ["country", "province", "region_1", "region_2", "taster_name", "taster_twitter_handle",
+          "variety", "winery", "designation"]}
+    wine = hash_key_sql(n["variety"], n["winery"], n["designation"])
+    region = hash_key_sql(n["country"], n["province"], n["region_1"], n["region_2"])
+    country = hash_key_sql(n["country"])
+    taster = hash_key_sql(n["taster_name"], n["taster_twitter_handle"])
+    return {
+        "dim_country": f"""SELECT DISTINCT {country} AS country_key, {n['country']} AS country_name
+            FROM wine_reviews WHERE {n['country']} IS NOT NULL""",
+        "dim_region": f"""SELECT DISTINCT {region} AS region_key,
+            CASE WHEN {n['country']} IS NOT NULL THEN {country} END AS country_key,
+            {n['country']} AS country_name, {n['province']} AS province, {n['region_1']} AS region_1,
+            {n['region_2']} AS region_2 FROM wine_reviews""",
+        "dim_taster": f"""SELECT DISTINCT {taster} AS taster_key, {n['taster_name']} AS taster_name,
+            {n['taster_twitter_handle']} AS taster_twitter FROM wine_reviews
+            WHERE {n['taster_name']} IS NOT NULL OR {n['taster_twitter_handle']} IS NOT NULL""",
+        "dim_wine": f"""SELECT DISTINCT {wine} AS wine_key, {n['variety']} AS variety, {n['winery']} AS winery,
+            {n['designation']} AS designation FROM wine_reviews""",
+        "fact": f"""SELECT id AS review_key, {wine} AS wine_key,
+            CASE WHEN {n['taster_name']} IS NOT NULL OR {n['taster_twitter_handle']} IS NOT NULL THEN {taster} END
+              AS taster_key,
+            CASE WHEN {n['country']} IS NOT NULL THEN {region} END AS region_key,
+            CAST(price AS DOUBLE) AS price, points, description, title AS review_title,
+            {n['variety']} AS variety, {n['winery']} AS winery, {n['designation']} AS designation,
+            {n['taster_name']} AS taster_name, {n['taster_twitter_handle']} AS taster_twitter,
+            {n['country']} AS country_name, {n['province']} AS province, {n['region_1']} AS region_1,
+            {n['region_2']} AS region_2 FROM wine_reviews""",
+    }
+
+
+_REF = _reference_sql()
+DIM_COUNTRY_SQL = _REF["dim_country"]
+DIM_REGION_SQL = _REF["dim_region"]
+DIM_TASTER_SQL = _REF["dim_taster"]
+DIM_WINE_SQL = _REF["dim_wine"]
+FACT_REVIEW_SQL = _REF["fact"]
+DIMENSION_MERGE_INSERT_SQL = """
+SELECT DISTINCT NULLIF(variety, '') AS variety, NULLIF(winery, '') AS winery, NULLIF(designation, '') AS designation
+FROM wine_reviews WHERE loaded_at >= TIMESTAMP '2026-12-01 00:00:00'
+EXCEPT
+SELECT DISTINCT NULLIF(variety, ''), NULLIF(winery, ''), NULLIF(designation, '')
+FROM wine_reviews WHERE loaded_at < TIMESTAMP '2026-12-01 00:00:00'
+"""
+FACT_APPEND_BATCH_SQL = FACT_REVIEW_SQL + " WHERE loaded_at >= TIMESTAMP '2026-12-01 00:00:00'"
+STAR_SCHEMA_FULL_LOAD_SQL = f"""
+SELECT 'dim_country' AS table_name, count(*) AS row_count FROM ({DIM_COUNTRY_SQL}) a
+UNION ALL SELECT 'dim_region', count(*) FROM ({DIM_REGION_SQL}) b
+UNION ALL SELECT 'dim_taster', count(*) FROM ({DIM_TASTER_SQL}) c
+UNION ALL SELECT 'dim_wine', count(*) FROM ({DIM_WINE_SQL}) d
+UNION ALL SELECT 'fact_wine_review', count(*) FROM wine_reviews
+"""
