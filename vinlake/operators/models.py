@@ -127,14 +127,18 @@ def score_features(df: DataFrame) -> DataFrame:
     })
 
 
-def word_vector_pipeline(dim: int = 32, text_col: str = "description", seed: int = 7):
-    """Word2Vec over description tokens; a description's vector is the mean of its words'."""
+def word_vector_pipeline(dim: int = 32, text_col: str = "description", seed: int = 7, partitions: int = 8):
+    """Word2Vec over description tokens; a description's vector is the mean of its words'.
+
+    Training runs in ``partitions`` parallel tasks (models are averaged per iteration);
+    only the vocabulary (words seen at least twice) is gathered on the driver.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import RegexTokenizer, Word2Vec
 
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[\p{L}\p{N}]+", gaps=False,
                        toLowercase=True),
-        Word2Vec(inputCol="_words", outputCol="_vec", vectorSize=dim, minCount=2, seed=seed, maxIter=2,
-                 windowSize=5),
+        Word2Vec(inputCol="_words", outputCol="_vec", vectorSize=dim, minCount=2, seed=seed, maxIter=1,
+                 windowSize=5, numPartitions=partitions),
     ])

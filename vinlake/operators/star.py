@@ -144,13 +144,16 @@ def report_facts(raw: DataFrame, geo_join: str = "left") -> DataFrame:
     if geo_join not in ("left", "inner"):
         raise ValueError("geo_join must be 'left' or 'inner'")
     f = fact_reviews(raw)
+    # A fact has a region exactly when it has a country; testing the country keeps the
+    # region hash out of plans that do not select it.
+    has_region = F.col("country_name").isNotNull()
     if geo_join == "inner":
-        f = f.where(F.col("region_key").isNotNull())
+        f = f.where(has_region)
     return f.select(
         "review_key", "wine_key", "taster_key", "region_key", "price", "points",
         "description", "review_title", *WINE_NATURAL,
         F.col("country_name").alias("country"),
-        F.when(F.col("region_key").isNotNull(), F.col("province")).alias("province"),
+        F.when(has_region, F.col("province")).alias("province"),
     )
 
 

@@ -36,7 +36,8 @@ def points_from_description(spark: SparkSession, source_dir: str, holdout_mod: i
 def description_embedding(spark: SparkSession, source_dir: str, dim: int = 32) -> DataFrame:
     """A meaning vector for every current review description (Word2Vec word-vector mean)."""
     docs = current_reviews(spark, source_dir).where(F.col("description").isNotNull())
-    model = models.word_vector_pipeline(dim).fit(docs.select("description"))
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    model = models.word_vector_pipeline(dim, partitions=parts).fit(docs.select("description"))
     from pyspark.ml.functions import vector_to_array
 
     out = model.transform(docs.select("id", "description", "loaded_at"))
