@@ -15,6 +15,8 @@ SQL_CASES = [
     (analysis.price_points_correlation, analysis.PRICE_POINTS_CORRELATION_SQL),
     (analysis.taster_leniency, analysis.TASTER_LENIENCY_SQL),
     (analysis.missing_price_by_supplier, analysis.MISSING_PRICE_BY_SUPPLIER_SQL),
+    (analysis.supplier_score_trend, analysis.SUPPLIER_SCORE_TREND_SQL),
+    (analysis.taster_disagreement, analysis.TASTER_DISAGREEMENT_SQL),
     (raw.review_latest_version, raw.REVIEW_LATEST_VERSION_SQL),
     (raw.raw_layer_change_feed, raw.RAW_LAYER_CHANGE_FEED_SQL),
     (raw.masked_raw_reviews, raw.MASKED_RAW_REVIEWS_SQL),

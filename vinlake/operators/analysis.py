@@ -143,3 +143,39 @@ def price_percentiles_by_band(raw: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("_q")[0].cast("double").alias("p50"),
         F.col("_q")[1].cast("double").alias("p90"),
     )
+
+
+def current_with_first_load(raw: DataFrame) -> DataFrame:
+    """Each review's latest version, plus the time it was first loaded (its arrival)."""
+    from vinlake.operators.raw import latest_version
+
+    first = raw.groupBy("id").agg(F.min("loaded_at").alias("first_loaded_at"))
+    # Both sides are aggregated by id, so the join adds no further shuffle.
+    return latest_version(raw, count_as=None).join(first, "id")
+
+
+def supplier_score_trend(raw: DataFrame) -> DataFrame:
+    """Per supplier and arrival month: reviews, average score and the change from the
+    supplier's previous month with reviews.  The window runs over the aggregated
+    (supplier, month) rows, at most one row per month for any supplier."""
+    cur = current_with_first_load(raw).where(F.col("winery").isNotNull())
+    monthly = cur.groupBy("winery", F.date_trunc("month", "first_loaded_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("review_count"), F.avg("points").alias("avg_points"))
+    w = Window.partitionBy("winery").orderBy("month")
+    return monthly.withColumn("change_from_previous", F.col("avg_points") - F.lag("avg_points").over(w))
+
+
+def taster_disagreement(raw: DataFrame, min_tasters: int = 2) -> DataFrame:
+    """Products scored by several assessors, with the spread of their scores."""
+    from vinlake.operators.raw import latest_version
+    from vinlake.operators.star import WINE_NATURAL, normalised
+
+    cur = normalised(latest_version(raw, count_as=None), WINE_NATURAL).where(
+        F.col("taster_name").isNotNull() & F.col("points").between(80, 100))
+    g = cur.groupBy(*WINE_NATURAL).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.count_distinct("taster_name").alias("tasters"),
+        F.min("points").alias("min_points"), F.max("points").alias("max_points"),
+        F.stddev_samp(F.col("points").cast("double")).alias("stddev_points"))
+    return g.where(F.col("tasters") >= min_tasters).withColumn(
+        "spread", F.col("max_points") - F.col("min_points"))

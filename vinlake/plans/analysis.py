@@ -83,6 +83,16 @@ def price_percentiles_by_band(spark: SparkSession, source_dir: str) -> DataFrame
     return analysis.price_percentiles_by_band(raw_reviews(spark, source_dir))
 
 
+def supplier_score_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier and arrival month: volume, average score and month-on-month change."""
+    return analysis.supplier_score_trend(raw_reviews(spark, source_dir))
+
+
+def taster_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products scored by two or more assessors, with how far apart their scores are."""
+    return analysis.taster_disagreement(raw_reviews(spark, source_dir))
+
+
 # Reference SQL over ``wine_reviews`` (portable to DuckDB).
 _FACTS = """(SELECT id AS review_key, NULLIF(variety, '') AS variety, NULLIF(winery, '') AS winery,
   NULLIF(designation, '') AS designation, NULLIF(country, '') AS country,
@@ -155,3 +165,23 @@ SELECT winery, count(*) AS review_count, count(*) FILTER (WHERE price IS NULL) A
        (count(*) FILTER (WHERE price IS NULL)) / count(*) AS null_price_rate
 FROM wine_reviews GROUP BY winery
 """
+
+_CURRENT = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id
+    ORDER BY loaded_at DESC, source_file DESC) AS rn, min(loaded_at) OVER (PARTITION BY id) AS first_loaded_at
+    FROM wine_reviews) x WHERE rn = 1)"""
+
+SUPPLIER_SCORE_TREND_SQL = f"""
+SELECT winery, month, review_count, avg_points,
+       avg_points - lag(avg_points) OVER (PARTITION BY winery ORDER BY month) AS change_from_previous
+FROM (SELECT winery, date_trunc('month', first_loaded_at) AS month, count(*) AS review_count,
+             avg(points) AS avg_points
+      FROM {_CURRENT} c WHERE winery IS NOT NULL GROUP BY 1, 2) g
+"""
+
+TASTER_DISAGREEMENT_SQL = f"""
+SELECT NULLIF(variety, '') AS variety, NULLIF(winery, '') AS winery, NULLIF(designation, '') AS designation,
+       count(*) AS review_count, count(DISTINCT taster_name) AS tasters, min(points) AS min_points,
+       max(points) AS max_points, stddev_samp(points) AS stddev_points, max(points) - min(points) AS spread
+FROM {_CURRENT} c WHERE taster_name IS NOT NULL AND points BETWEEN 80 AND 100
+GROUP BY 1, 2, 3 HAVING count(DISTINCT taster_name) >= 2
+"""

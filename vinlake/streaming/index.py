@@ -41,7 +41,7 @@ def index_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
 def current_documents(wh: Warehouse) -> DataFrame:
     """The latest version of every id, without ids whose latest version has no description."""
     log = wh.read("gold", DOC_LOG).drop("batch_id")
-    return latest_version(log, count_as=None).where(F.col("description").isNotNull())
+    return s.with_length(latest_version(log, count_as=None).where(F.col("description").isNotNull()))
 
 
 def current_postings(wh: Warehouse) -> DataFrame:
