@@ -52,3 +52,19 @@ def test_null_country_review_has_no_region(spark, odd):
     bad = f.where(F.col("country_name").isNull() & F.col("region_key").isNotNull()).count()
     assert bad == 0
     assert f.where(F.col("taster_name").isNull() & F.col("taster_twitter").isNull() & F.col("taster_key").isNotNull()).count() == 0
+
+
+def test_sequence_keyed_fact_via_lookup_matches_hashed_fact(spark, odd):
+    from vinlake.operators import star
+    from vinlake.sources.tables import raw_reviews
+
+    raw = raw_reviews(spark, odd)
+    members = star.normalised(raw.select(*star.WINE_NATURAL), star.WINE_NATURAL).distinct().checkpoint()
+    seq = star.sequence_keys(members, "wine_key")
+    joined = star.lookup(raw, seq.withColumnRenamed("wine_key", "seq_key"), star.WINE_NATURAL, "seq_key")
+    assert joined.count() == raw.count()
+    hashed = star.fact_reviews(raw).select("wine_key")
+    # Two keyings of the same members: one-to-one.
+    pairs = star.normalised(joined, star.WINE_NATURAL).select(star.wine_key().alias("h"), "seq_key").distinct()
+    assert pairs.count() == pairs.select("h").distinct().count() == pairs.select("seq_key").distinct().count()
+    assert joined.where("seq_key IS NULL").count() == 0 and hashed.count() == raw.count()

@@ -174,6 +174,22 @@ def join_star(fact: DataFrame, dim_wine_df: DataFrame, dim_region_df: DataFrame,
     )
 
 
+def lookup(df: DataFrame, dim: DataFrame, on: list[str], key: str,
+           dim_on: list[str] | None = None) -> DataFrame:
+    """Left-join a dimension's surrogate key onto ``df`` by natural key, null-tolerantly.
+
+    Natural-key columns match when equal or both missing (null and '' alike), which is
+    how members are formed.  Needed only for sequence keys, which cannot be computed from
+    the row; hashed keys make this join unnecessary.  The dimension is distinct on its
+    natural key, so each row matches at most one member.
+    """
+    dim_on = dim_on or on
+    right = dim.select(key, *[F.coalesce(F.col(d), F.lit("")).alias(f"_lk_{i}") for i, d in enumerate(dim_on)])
+    left = df.withColumns({f"_lk_{i}": F.coalesce(F.col(c), F.lit("")) for i, c in enumerate(on)})
+    return left.join(right, [f"_lk_{i}" for i in range(len(on))], "left").drop(
+        *[f"_lk_{i}" for i in range(len(on))])
+
+
 def sequence_keys(members: DataFrame, key: str = "wine_key") -> DataFrame:
     """Number the rows of ``members`` 1..n without a single-partition window.
 

@@ -18,6 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from vinlake.session import new_run_dir
 
 LAYERS = ("bronze", "silver", "gold", "monitoring", "state")
+LAYER_DESCRIPTIONS = {
+    "bronze": "Raw review records as loaded from landing files, with file name and load time.",
+    "silver": "Star schema: country, region, assessor and product dimensions and the review fact.",
+    "gold": "Reporting tables rebuilt from the star schema.",
+    "monitoring": "Data-quality check log.",
+    "state": "Job bookkeeping: stream epochs and staged rewrites.",
+}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -45,7 +52,11 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, name))
 
     def replace(self, df: DataFrame, layer: str, name: str,
-                partition_by: list[str] | None = None) -> DataFrame:
+                partition_by: list[str] | None = None, schema=None) -> DataFrame:
+        """Rebuild a table whole; with ``schema``, rows are first conformed to it
+        (columns matched by name, types cast, missing nullable columns added)."""
+        if schema is not None:
+            df = df.to(schema)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -68,7 +79,7 @@ class Warehouse:
     def publish(self, df: DataFrame, layer: str, name: str, comment: str) -> DataFrame:
         """Replace a table and register it in the session catalog with a description."""
         out = self.replace(df, layer, name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT '{LAYER_DESCRIPTIONS[layer]}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         self.spark.catalog.createTable(
             f"{layer}.{name}", path=self.path(layer, name), source="parquet",

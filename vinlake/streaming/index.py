@@ -21,15 +21,14 @@ from vinlake.streaming.batches import batch_for_epoch
 
 DOC_LOG = "index_document_log"
 POSTING_LOG = "index_posting_log"
-VERSION = ["loaded_at", "source_file"]
-DOC_COLUMNS = ["id", *VERSION, *[c for c in s.STORED if c != "id"]]
+VERSION = s.VERSION
 # Refresh at least this often when the stream runs continuously.
 REFRESH_EVERY = "10 minutes"
 
 
 def index_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
-    # The whole row decides ties, exactly as in a full index build.
-    versions = latest_version(rows, count_as=None).select(*DOC_COLUMNS)
+    # Same version choice (and tie-break) as a full index build.
+    versions = s.document_versions(rows)
     b = F.lit(batch_id).cast("long")
     wh.replace_partitions(versions.withColumn("batch_id", b), "gold", DOC_LOG, ["batch_id"])
     written = wh.read("gold", DOC_LOG).where(F.col("batch_id") == batch_id)
