@@ -147,3 +147,41 @@ def test_results_json_is_valid(spark, sf, tmp_path):
     for r in out:
         doc = json.loads(r.response)
         assert "results" in doc or "error" in doc
+
+
+def test_sentiment_questions_match_brute_force(spark, odd):
+    import numpy as np
+
+    _, lex_rows = duck("SELECT word, weight, kind FROM sentiment_words", odd)
+    lexicon = {w: (x, k) for w, x, k in lex_rows}
+    _, rows = duck("SELECT winery, price, points, country, description FROM wine_reviews", odd)
+    tier = lambda p: "Unknown" if p is None else "Budget (<15)" if p < 15 else "Mid (15-30)" if p < 30 \
+        else "Premium (30-75)" if p < 75 else "Luxury (>75)"
+    groups, by_country = {}, {}
+    for w, p, pts, c, d in rows:
+        s = brute_sentiment(d, lexicon)
+        groups.setdefault((w, tier(p)), []).append((s, pts))
+        if s is not None and pts is not None:
+            by_country.setdefault(c, []).append((s, pts))
+        else:
+            by_country.setdefault(c, [])
+    got = {(r.winery, r.price_band): r for r in text.sentiment_by_supplier_band(spark, odd).collect()}
+    assert len(got) == len(groups)
+    for k, vals in groups.items():
+        r = got[k]
+        sents = [s for s, _ in vals if s is not None]
+        pts = [p for _, p in vals if p is not None]
+        assert r.review_count == len(vals)
+        assert (r.avg_sentiment is None) == (not sents)
+        if sents:
+            assert abs(r.avg_sentiment - sum(sents) / len(sents)) < 1e-9
+        if pts:
+            assert abs(r.avg_points - sum(pts) / len(pts)) < 1e-9
+    agree = {r.country: r for r in text.sentiment_score_agreement(spark, odd).collect()}
+    assert set(agree) == set(by_country)
+    for c, pairs in by_country.items():
+        assert agree[c].n == len(pairs)
+        if len(pairs) >= 2:
+            x, y = np.array(pairs, dtype=float).T
+            if x.std() > 0 and y.std() > 0:
+                assert abs(agree[c].pearson_r - np.corrcoef(x, y)[0, 1]) < 1e-9

@@ -72,14 +72,13 @@ def dim_wine_build(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 
 def fact_review_build(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write the fact table (eight stored columns) and return facts with their natural values."""
+    """Write the fact table (eight stored columns, batch 0) and return the facts with the
+    natural values their keys stand for, for checking."""
     wh = Warehouse(spark, warehouse)
     raw = raw_reviews(spark, source_dir)
-    facts = star.fact_reviews(raw, with_natural=True).withColumn("batch_id", F.lit(0).cast("long"))
-    written = wh.replace(facts, "silver", "fact_wine_review_checked", partition_by=["batch_id"])
-    wh.replace(written.select(*star.FACT_COLUMNS, "batch_id"), "silver", "fact_wine_review",
-               partition_by=["batch_id"])
-    return written.drop("batch_id")
+    stored = star.fact_reviews(raw, with_natural=False).withColumn("batch_id", F.lit(0).cast("long"))
+    wh.replace(stored, "silver", "fact_wine_review", partition_by=["batch_id"])
+    return star.fact_reviews(raw, with_natural=True)
 
 
 def star_schema_full_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

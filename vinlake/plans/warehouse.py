@@ -11,8 +11,6 @@ Writes go through four verbs that match how the layers change:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vinlake.session import new_run_dir
@@ -86,10 +84,3 @@ class Warehouse:
             description=comment,
         )
         return out
-
-    def local_path(self, layer: str, name: str) -> str | None:
-        """The path as a local folder when the warehouse is on the local file system."""
-        p = self.path(layer, name)
-        if p.startswith("file:"):
-            p = p[5:]
-        return p if os.path.isabs(p) else None
