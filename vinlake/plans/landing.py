@@ -23,13 +23,16 @@ def next_batch_id(wh: Warehouse) -> int:
     return 0 if last is None else int(last) + 1
 
 
-def load_deliveries(wh: Warehouse, deliveries: DataFrame, batch_id: int) -> DataFrame:
+def load_deliveries(wh: Warehouse, deliveries: DataFrame, batch_id: int,
+                    lexicon: DataFrame | None = None) -> DataFrame:
     """Parse deliveries and append them to the raw layer as one batch; return the parse.
 
     File names already in the load log (from earlier batches) are skipped.  Parsed
     records are persisted once, then split into accepted rows (raw layer) and rejects
     (quarantine); the load log is written last, so a batch that fails part-way is
     simply rewritten on retry (its partitions are overwritten, not appended twice).
+    With a sentiment ``lexicon``, accepted rows are enriched (summary and sentiment)
+    as they arrive.
     """
     spark = wh.spark
     if wh.exists("bronze", LOAD_LOG):
@@ -38,7 +41,12 @@ def load_deliveries(wh: Warehouse, deliveries: DataFrame, batch_id: int) -> Data
     parsed = L.parse_records(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = F.lit(batch_id).cast("long")
-        wh.replace_partitions(L.accepted(parsed).withColumn("batch_id", batch), "bronze", RAW_LAYER, ["batch_id"])
+        rows = L.accepted(parsed)
+        if lexicon is not None:
+            from vinlake.operators.text import enrich
+
+            rows = enrich(rows, lexicon)
+        wh.replace_partitions(rows.withColumn("batch_id", batch), "bronze", RAW_LAYER, ["batch_id"])
         wh.replace_partitions(L.rejected(parsed).withColumn("batch_id", batch), "bronze", REJECTS, ["batch_id"])
         log = deliveries.select("file_name", "landed_at").withColumn("batch_id", batch)
         wh.replace_partitions(log, "bronze", LOAD_LOG, ["batch_id"])
@@ -59,10 +67,15 @@ def landing_bulk_load(spark: SparkSession, source_dir: str, warehouse: str | Non
     return wh.read("bronze", RAW_LAYER).drop("batch_id", "loaded_at")
 
 
-def landing_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every rejected record with its file, position, reason and raw text."""
+def landing_rejects(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every rejected record: file, position and reason.
+
+    The quarantine table written alongside keeps each reject's raw record text.
+    """
+    wh = Warehouse(spark, warehouse)
     parsed = L.parse_records(L.latest_deliveries(landing_files(spark, source_dir)))
-    return L.rejected(parsed)
+    quarantine = wh.replace(L.rejected(parsed), "bronze", REJECTS)
+    return quarantine.select("file_name", "record_no", "reason")
 
 
 def landing_reject_report(spark: SparkSession, source_dir: str) -> DataFrame:
