@@ -38,8 +38,8 @@ def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str =
     The objective depends on the rows only through per-(supplier, assessor) counts and
     sums, so rows are first reduced to those cells.  Eliminating the supplier effects
     leaves a small dense system in (b, mu) whose matrix is a sum of per-supplier outer
-    products; it is accumulated per partition (mapInPandas), summed on the driver
-    (assessors + 1 squared numbers) and solved exactly.  Supplier effects then follow
+    products; it is accumulated per partition (mapInPandas), tree-summed across
+    executors and solved exactly on the driver ((assessors + 1) squared numbers).  Supplier effects then follow
     in closed form in one more aggregation.
     """
     cells = rows.groupBy(supplier, assessor).agg(
@@ -49,6 +49,10 @@ def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str =
     t_count = assessors.count()
     if t_count > MAX_ASSESSORS:
         raise ValueError(f"{t_count} assessors; the exact solve handles at most {MAX_ASSESSORS}")
+    if t_count == 0:
+        cells.unpersist()
+        return rows.sparkSession.createDataFrame(
+            [], f"{supplier} string, review_count bigint, raw_avg_points double, adjusted_points double")
     names = [r[0] for r in assessors.orderBy(assessor).collect()]
     index = {n: i for i, n in enumerate(names)}
     idx_map = F.create_map(*[x for n, i in index.items() for x in (F.lit(n), F.lit(i))])
@@ -56,13 +60,13 @@ def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str =
         F.collect_list(F.struct(idx_map[F.col(assessor)].alias("t"), F.col("n").alias("n"))).alias("cells"),
         F.sum("n").alias("n_w"), F.sum("s").alias("s_w"))
     run = _gram_partials(t_count)
-    partials = per_supplier.mapInPandas(lambda it: run(it, lam), "g array<double>, h array<double>").collect()
     size = t_count + 1
-    g = np.zeros((size, size))
-    h = np.zeros(size)
-    for p in partials:
-        g += np.asarray(p["g"]).reshape(size, size)
-        h += np.asarray(p["h"])
+    partials = per_supplier.mapInPandas(lambda it: run(it, lam), "g array<double>, h array<double>")
+    # Partial sums are combined in a tree on the executors, so the driver receives one
+    # (assessors + 1)-square matrix, not one per partition.
+    g, h = partials.rdd.map(lambda r: (np.asarray(r["g"]), np.asarray(r["h"]))).treeReduce(
+        lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=2)
+    g = g.reshape(size, size)
     per_assessor = {r[0]: (r[1], r[2]) for r in
                     cells.groupBy(assessor).agg(F.sum("n"), F.sum("s")).collect()}
     n_t = np.array([per_assessor[n][0] for n in names])
