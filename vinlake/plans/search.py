@@ -24,11 +24,21 @@ class SearchIndex:
     def postings(self) -> DataFrame:
         return self.wh.read("gold", "search_postings")
 
+    @property
+    def terms(self) -> DataFrame:
+        return self.wh.read("gold", "search_terms")
+
+    @property
+    def corpus(self) -> DataFrame:
+        return self.wh.read("gold", "search_corpus")
+
 
 def write_index(wh: Warehouse, raw: DataFrame) -> SearchIndex:
-    """Write the document table, then the postings derived from it."""
+    """Write the document table, then postings (term-sorted files), term and corpus stats."""
     docs = wh.replace(s.documents(raw), "gold", "search_documents")
-    wh.replace(s.postings(docs), "gold", "search_postings")
+    post = wh.replace(s.postings(docs).sortWithinPartitions("term"), "gold", "search_postings")
+    wh.replace(s.term_frequencies(post), "gold", "search_terms")
+    wh.replace(s.corpus_table(docs), "gold", "search_corpus")
     return SearchIndex(wh)
 
 
@@ -45,7 +55,8 @@ def text_search(spark: SparkSession, source_dir: str, query: str = "fruity red w
                 limit: int = 5, warehouse: str | None = None) -> DataFrame:
     """The five best matches for a free-text query."""
     idx = _index(spark, source_dir, warehouse)
-    return s.search(spark, idx.documents, idx.postings, query, None, limit)
+    return s.search(spark, idx.documents, idx.postings, query, None, limit,
+                    term_df=idx.terms, corpus=idx.corpus)
 
 
 def filtered_text_search(spark: SparkSession, source_dir: str,
@@ -55,7 +66,8 @@ def filtered_text_search(spark: SparkSession, source_dir: str,
     """The best matches within one country and a maximum price."""
     idx = _index(spark, source_dir, warehouse)
     where = (F.col("country") == F.lit(country)) & (F.col("price") <= F.lit(max_price))
-    return s.search(spark, idx.documents, idx.postings, query, where, limit)
+    return s.search(spark, idx.documents, idx.postings, query, where, limit,
+                    term_df=idx.terms, corpus=idx.corpus)
 
 
 def high_score_text_search(spark: SparkSession, source_dir: str,
@@ -63,21 +75,22 @@ def high_score_text_search(spark: SparkSession, source_dir: str,
                            limit: int = 5, warehouse: str | None = None) -> DataFrame:
     """The best matches among reviews scoring at least ``min_points``."""
     idx = _index(spark, source_dir, warehouse)
-    return s.search(spark, idx.documents, idx.postings, query, F.col("points") >= F.lit(min_points), limit)
+    return s.search(spark, idx.documents, idx.postings, query, F.col("points") >= F.lit(min_points), limit,
+                    term_df=idx.terms, corpus=idx.corpus)
 
 
 def search_request_hits(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ranked hits (or an error) for every stored search request."""
     idx = _index(spark, source_dir, warehouse)
     parsed = s.parse_requests(read_table(spark, source_dir, "search_requests"))
-    return s.request_hits(parsed, idx.documents, idx.postings)
+    return s.request_hits(parsed, idx.documents, idx.postings, idx.terms, idx.corpus)
 
 
 def search_results_json(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each stored request's hits as one JSON value with a ``results`` field."""
     idx = _index(spark, source_dir, warehouse)
     parsed = s.parse_requests(read_table(spark, source_dir, "search_requests"))
-    hits = s.request_hits(parsed, idx.documents, idx.postings)
+    hits = s.request_hits(parsed, idx.documents, idx.postings, idx.terms, idx.corpus)
     return s.results_json(hits, parsed, idx.documents)
 
 
