@@ -126,3 +126,12 @@ def test_sequence_keys_on_many_partitions(spark):
     df = spark.range(0, 1000, numPartitions=7).select(F.col("id").cast("string").alias("variety"))
     keyed = star.sequence_keys(df.checkpoint(), "wine_key").collect()
     assert sorted(r.wine_key for r in keyed) == list(range(1, 1001))
+
+
+def test_profile_of_an_empty_table_lists_every_column(spark):
+    from vinlake.operators.raw import profile
+
+    empty = spark.createDataFrame([], RAW)
+    rows = profile(empty).collect()
+    assert [r.column_name for r in rows] == [c.split()[0] for c in RAW.split(", ")]
+    assert all(r.rows == 0 and r.nulls == 0 and r.distinct_values == 0 for r in rows)

@@ -32,7 +32,7 @@ def _gram_partials(t_count: int):
 
 
 def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str = "winery",
-                             assessor: str = "taster_name", score: str = "points") -> DataFrame:
+                             assessor: str = "taster_name", score: str = "points") -> tuple[DataFrame, DataFrame]:
     """Fit score = mu + a[supplier] + b[assessor] with ridge penalty ``lam`` on a and b.
 
     The objective depends on the rows only through per-(supplier, assessor) counts and
@@ -41,6 +41,9 @@ def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str =
     products; it is accumulated per partition (mapInPandas), tree-summed across
     executors and solved exactly on the driver ((assessors + 1) squared numbers).  Supplier effects then follow
     in closed form in one more aggregation.
+
+    Returns the scores and the persisted cell table they read; the caller releases
+    the latter (``unpersist``) once the scores are written.
     """
     cells = rows.groupBy(supplier, assessor).agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col(score).cast("double")).alias("s"))
@@ -50,9 +53,9 @@ def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str =
     if t_count > MAX_ASSESSORS:
         raise ValueError(f"{t_count} assessors; the exact solve handles at most {MAX_ASSESSORS}")
     if t_count == 0:
-        cells.unpersist()
-        return rows.sparkSession.createDataFrame(
+        empty = rows.sparkSession.createDataFrame(
             [], f"{supplier} string, review_count bigint, raw_avg_points double, adjusted_points double")
+        return empty, cells
     names = [r[0] for r in assessors.orderBy(assessor).collect()]
     index = {n: i for i, n in enumerate(names)}
     idx_map = F.create_map(*[x for n, i in index.items() for x in (F.lit(n), F.lit(i))])
@@ -90,7 +93,7 @@ def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str =
                                        F.avg(F.col(score).cast("double")).alias("raw_avg_points"))
     out = stats.join(effects, supplier).select(
         supplier, "review_count", "raw_avg_points", (F.lit(mu) + F.col("a")).alias("adjusted_points"))
-    return out
+    return out, cells
 
 
 def score_model_pipeline(text_col: str = "description", buckets: int = 1 << 11):

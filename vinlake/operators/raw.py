@@ -58,9 +58,13 @@ def profile(df: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empties"),
         F.count("value").alias("distinct_values"),
     )
-    out = out.withColumn(
-        "empties",
-        F.when(F.col("column_name").isin(*text_cols), F.col("empties")).otherwise(F.lit(0)).cast("long"),
-    )
-    return out.select("column_name", F.col("rows").cast("long"), F.col("nulls").cast("long"),
-                      "empties", F.col("distinct_values").cast("long"))
+    # Every column gets a row, also for an empty table: start from the column list
+    # (one row per column, so the join is tiny) and fill absent figures with 0.
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    out = F.broadcast(names).join(out, "column_name", "left").orderBy("_pos")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return out.select(
+        "column_name", zero("rows").alias("rows"), zero("nulls").alias("nulls"),
+        F.when(F.col("column_name").isin(*text_cols), zero("empties")).otherwise(F.lit(0)).cast("long")
+        .alias("empties"),
+        zero("distinct_values").alias("distinct_values"))

@@ -17,12 +17,18 @@ def current_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_version(raw_reviews(spark, source_dir), count_as=None)
 
 
-def taster_adjusted_winery_scores(spark: SparkSession, source_dir: str, lam: float = 10.0) -> DataFrame:
+def taster_adjusted_winery_scores(spark: SparkSession, source_dir: str, lam: float = 10.0,
+                                  warehouse: str | None = None) -> DataFrame:
     """Supplier scores with lenient or strict assessors accounted for (ridge fit)."""
+    wh = Warehouse(spark, warehouse)
     rows = current_reviews(spark, source_dir).where(
         F.col("points").between(80, 100) & F.col("taster_name").isNotNull() & F.col("winery").isNotNull()
     ).select("winery", "taster_name", "points")
-    return models.adjusted_supplier_scores(rows, lam)
+    scores, cells = models.adjusted_supplier_scores(rows, lam)
+    try:
+        return wh.replace(scores, "gold", "adjusted_supplier_scores")
+    finally:
+        cells.unpersist()
 
 
 def points_from_description(spark: SparkSession, source_dir: str, holdout_mod: int = 5,
