@@ -11,6 +11,7 @@ Writes go through four verbs that match how the layers change:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vinlake.session import new_run_dir
@@ -26,11 +27,15 @@ LAYER_DESCRIPTIONS = {
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on whatever file system it names (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    """Whether a Parquet table exists at ``path`` on any file system Spark can read.
+
+    A missing folder and a folder without data files both count as absent.
+    """
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 class Warehouse:
@@ -44,6 +49,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
+        """Whether the table has been written (and holds data files)."""
         return path_exists(self.spark, self.path(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
