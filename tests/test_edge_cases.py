@@ -135,3 +135,16 @@ def test_profile_of_an_empty_table_lists_every_column(spark):
     rows = profile(empty).collect()
     assert [r.column_name for r in rows] == [c.split()[0] for c in RAW.split(", ")]
     assert all(r.rows == 0 and r.nulls == 0 and r.distinct_values == 0 for r in rows)
+
+
+def test_configure_sizes_partitions_for_large_inputs(spark):
+    from vinlake.session import configure
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        configure(spark, input_bytes=100 * 1024 ** 4)
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 200_000
+        configure(spark, input_bytes=10 * 1024 ** 3)
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -24,10 +24,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs rely on (UTC session time, dynamic partition overwrite)."""
+# Target bytes per task: big enough to amortise task overhead, small enough that a
+# partition's sort and aggregation buffers fit an executor core's share of memory.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the settings the jobs rely on (UTC session time, dynamic partition overwrite).
+
+    With ``input_bytes`` (the size of the tables a run reads), scan splits and shuffle
+    partitions are sized for it: about one 128 MB partition per task, as many shuffle
+    partitions as input splits (at least 200); adaptive execution then coalesces
+    small ones and splits skewed ones at run time.
+    """
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
+    if input_bytes is not None:
+        partitions = max(200, min(200_000, input_bytes // PARTITION_BYTES + 1))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return spark
 
 
