@@ -206,7 +206,8 @@ def test_pruned_search_is_exact_and_prunes(spark, sf, tmp_path):
         if cands is not None:
             pruned_any = pruned_any or cands.count() < n_docs
         fast = [(r.id, round(r.score, 9)) for r in
-                s.search(spark, idx.documents, idx.postings, query, where, 5, term_df=idx.terms, corpus=idx.corpus).collect()]
+                s.search(spark, idx.documents, idx.postings, query, where, 5, term_df=idx.terms, corpus=idx.corpus,
+                         prune_min_postings=0).collect()]
         full = [(r.id, round(r.score, 9)) for r in s.search(spark, idx.documents, idx.postings, query, where, 5).collect()]
         assert fast == full, query
     assert pruned_any
