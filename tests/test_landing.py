@@ -1,6 +1,4 @@
-import csv
 import gzip
-import io
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 

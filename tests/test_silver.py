@@ -1,5 +1,3 @@
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
