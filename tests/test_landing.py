@@ -133,3 +133,27 @@ def test_listing_and_duplicates(spark, sf):
             want.add((f, t, earlier[0][1], earlier[0][0], earlier[0][1] == f))
     got = {tuple(r) for r in landing.landing_duplicate_content(spark, sf).collect()}
     assert got == want
+
+
+def test_landing_folder_of_real_files_batch_and_stream(spark, tmp_path):
+    from vinlake.plans.landing import RAW_LAYER
+    from vinlake.plans.warehouse import Warehouse
+    from vinlake.sources import landing as L
+    from vinlake.streaming import ingest
+
+    # Made-up landing files: one plain with CRLF and a byte-order mark, one gzip, one bad record.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    header = ",".join(["row_id"] + COLS[1:])
+    (folder / "a.csv").write_bytes(("﻿" + header + "\r\n1,US,d,x,90,10,P,R,,N,H,T,V,W\r\n").encode())
+    (folder / "b.csv.gz").write_bytes(gzip.compress((header + "\n2,US,d,x,91,11.5,P,R,,N,H,T,V,W\n"
+                                                     "3,US,too,few\n").encode()))
+    batch = L.read_landing_area(spark, str(folder))
+    parsed = {(r.file_name, r.record_no): (r.id, r.price, r.reason) for r in L.parse_records(batch).collect()}
+    assert parsed == {("a.csv", 1): (1, 10, None), ("b.csv.gz", 1): (2, 12, None),
+                      ("b.csv.gz", 2): (3, None, "field_count")}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    stream = L.read_landing_area(spark, str(folder), stream=True, maxFilesPerTrigger=1)
+    ingest.start_ingest(stream, wh, str(tmp_path / "ck")).awaitTermination()
+    assert sorted(r.id for r in wh.read("bronze", RAW_LAYER).collect()) == [1, 2]
+    assert [r.reason for r in wh.read("bronze", "landing_rejects").collect()] == ["field_count"]
