@@ -148,3 +148,23 @@ def test_configure_sizes_partitions_for_large_inputs(spark):
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 200
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_hash_keys_are_injective_on_random_members(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from vinlake.functions.keys import hash_key
+
+    part = st.one_of(st.none(), st.text(alphabet="ab:N1é", max_size=4))
+    members = st.lists(st.tuples(part, part, part), min_size=1, max_size=300)
+
+    @settings(max_examples=5, deadline=None)
+    @given(members)
+    def check(rows):
+        df = spark.createDataFrame(rows, "a string, b string, c string").distinct()
+        keyed = df.select(hash_key("a", "b", "c").alias("k"))
+        # Distinct members (nulls, separators and shifted boundaries included) keep distinct keys.
+        assert keyed.distinct().count() == df.count()
+
+    check()
