@@ -168,3 +168,11 @@ def test_hash_keys_are_injective_on_random_members(spark):
         assert keyed.distinct().count() == df.count()
 
     check()
+
+
+def test_replace_drops_partitions_not_in_the_new_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    two = spark.createDataFrame([(1, 0), (2, 1)], "x long, batch_id long")
+    wh.replace(two, "silver", "t", partition_by=["batch_id"])
+    wh.replace(spark.createDataFrame([(3, 0)], "x long, batch_id long"), "silver", "t", partition_by=["batch_id"])
+    assert [r.x for r in wh.read("silver", "t").collect()] == [3]

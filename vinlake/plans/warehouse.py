@@ -61,7 +61,8 @@ class Warehouse:
         (columns matched by name, types cast, missing nullable columns added)."""
         if schema is not None:
             df = df.to(schema)
-        w = df.write.mode("overwrite")
+        # Static mode: every partition is replaced, whatever the session default.
+        w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, name))
