@@ -210,3 +210,32 @@ def test_pruned_search_is_exact_and_prunes(spark, sf, tmp_path):
         full = [(r.id, round(r.score, 9)) for r in s.search(spark, idx.documents, idx.postings, query, where, 5).collect()]
         assert fast == full, query
     assert pruned_any
+
+
+def test_request_errors_and_defaults(spark, sf, tmp_path):
+    from vinlake.operators import search as s
+    from vinlake.plans.warehouse import Warehouse
+    from vinlake.sources.tables import raw_reviews
+
+    idx = search.write_index(Warehouse(spark, str(tmp_path / "wh")), raw_reviews(spark, sf))
+    # Made-up requests: truncated JSON, a filter on a non-filterable column, no limit,
+    # an empty query, words found nowhere, and an inclusive price bound.
+    reqs = spark.createDataFrame([
+        (1, '{"query": "red wine", "limit": 3'),
+        (2, '{"query": "red wine", "filter": {"@eq": {"REGION_1": "x"}}, "limit": 3}'),
+        (3, '{"query": "Red Wine"}'),
+        (4, '{"query": "", "limit": 5}'),
+        (5, '{"query": "zzzqqq xxyyzz", "limit": 5}'),
+        (6, '{"query": "red wine", "filter": {"@and": [{"@lte": {"PRICE": 30}}, {"@gte": {"POINTS": 90}}]}, "limit": 4}'),
+    ], "request_id long, request string")
+    out = s.request_hits(s.parse_requests(reqs), idx.documents, idx.postings, idx.terms, idx.corpus).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r.request_id, []).append(r)
+    assert [(r.error, r.rank, r.id) for r in by[1]] == [("invalid_request", None, None)]
+    assert [r.error for r in by[2]] == ["invalid_filter"]
+    assert sorted(r.rank for r in by[3]) == [1, 2, 3, 4, 5]
+    assert 4 not in by and 5 not in by
+    docs = {r.id: r for r in idx.documents.select("id", "price", "points").collect()}
+    assert 0 < len(by[6]) <= 4
+    assert all(docs[r.id].price <= 30 and docs[r.id].points >= 90 for r in by[6])
