@@ -239,3 +239,21 @@ def test_request_errors_and_defaults(spark, sf, tmp_path):
     docs = {r.id: r for r in idx.documents.select("id", "price", "points").collect()}
     assert 0 < len(by[6]) <= 4
     assert all(docs[r.id].price <= 30 and docs[r.id].points >= 90 for r in by[6])
+
+
+def test_results_json_holds_the_requested_columns(spark, sf, tmp_path):
+    from vinlake.operators import search as s
+    from vinlake.plans.warehouse import Warehouse
+    from vinlake.sources.tables import raw_reviews
+
+    idx = search.write_index(Warehouse(spark, str(tmp_path / "wh")), raw_reviews(spark, sf))
+    # Made-up requests: one asks for two columns and an unknown one, one is truncated.
+    reqs = spark.createDataFrame([
+        (1, '{"query": "red wine", "columns": ["ID", "PRICE", "COLOUR"], "limit": 2}'),
+        (2, '{"query": "red'),
+    ], "request_id long, request string")
+    parsed = s.parse_requests(reqs)
+    hits = s.request_hits(parsed, idx.documents, idx.postings, idx.terms, idx.corpus)
+    out = {r.request_id: json.loads(r.response) for r in s.results_json(hits, parsed, idx.documents).collect()}
+    assert [sorted(x) for x in out[1]["results"]] == [["ID", "PRICE"], ["ID", "PRICE"]]
+    assert out[2] == {"error": "invalid_request"}
