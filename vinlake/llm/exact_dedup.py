@@ -3,10 +3,11 @@
 Every text (lower-cased A-Z, UTF-8) is cut into fixed-size blocks.  All blocks of the corpus
 are sorted and each distinct block gets its rank as an integer name.  Adjacent names are then
 paired and the pairs named the same way, until one name per text remains.  Texts with as many
-blocks and the same last name are equal, and only those: no hash takes part.
+blocks and the same last name are equal.
 
-Names come from one range sort on (key, row), so a block shared by a third of all texts is
-spread over many tasks; the tasks' boundary keys, one small row each, settle the numbering.
+Names come from one range sort by the keys' SHA-256 digest, content and row, so a block shared
+by a third of all texts is spread over many tasks.  The digests keep what the driver sees of the
+keys small: samples to place the ranges, and two per task to settle the numbering.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def named(rows: DataFrame, purpose: str) -> DataFrame:
                 edge = None
                 if key != last:
                     rank += 1
-                    edge = key if rank == 0 else None
+                    edge = hashlib.sha256(key).digest() if rank == 0 else None
                     last = key
                 ranks.append(rank)
                 edges.append(edge)
@@ -83,9 +84,10 @@ def named(rows: DataFrame, purpose: str) -> DataFrame:
             blank = [pa.nulls(1, batch.schema.field(c).type) for c in others]
             yield pa.RecordBatch.from_arrays(
                 [*blank, pa.array([part], pa.int32()), pa.array([rank], pa.int64()),
-                 pa.array([last], pa.binary())], names=[*others, "part", "rank", "edge"])
+                 pa.array([hashlib.sha256(last).digest()], pa.binary())], names=[*others, "part", "rank", "edge"])
 
-    ranked = stored(rows.repartitionByRange("key", "row_id", "place").sortWithinPartitions("key")
+    digest = F.sha2("key", 256)
+    ranked = stored(rows.repartitionByRange(digest, "row_id", "place").sortWithinPartitions(digest, "key")
                     .mapInArrow(rank, schema), purpose)
     edges = (ranked.where("edge is not null")
              .groupBy("part").agg(F.min_by("edge", F.col("row_id").isNull()).alias("first"),
