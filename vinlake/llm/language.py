@@ -2,8 +2,8 @@
 
 The model is a matrix of log probabilities, one row per n-gram bucket and one column per
 language, small enough to send to every task.  It is fitted on whole texts of a bounded
-sample of labelled rows: per language, the ``SAMPLE`` documents that come first by a hash
-of their id.  Prediction reads whole texts of all rows.  A text without a letter, and a
+sample of labelled rows: per language, one document from each of ``SAMPLE`` cells of the
+hashed ids.  Prediction reads whole texts of all rows.  A text without a letter, and a
 null text, is ``und`` with score 0; so is every text if nothing was labelled.
 """
 
@@ -14,13 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from vinlake.sources.tables import read_table
 
-SAMPLE = 1_000
+SAMPLE = 2_000
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 SMOOTHING = 0.5
@@ -59,11 +59,11 @@ class LanguageModel:
 
 
 def sample_of(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` labelled rows of each language, chosen by hashed id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("lang", "doc_id").where("lang is not null")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-              .select("doc_id").distinct())
+    """At most ``per_language`` labelled rows of each language: one per cell of their hashed ids."""
+    key = F.xxhash64("doc_id")
+    chosen = (labelled.where("lang is not null")
+              .groupBy("lang", F.pmod(key, F.lit(per_language)).alias("cell"))
+              .agg(F.min_by("doc_id", key).alias("doc_id")).select("doc_id").distinct())
     return (labelled.where("lang is not null").select("doc_id", "lang", "text")
             .join(F.broadcast(chosen), "doc_id", "left_semi"))
 
