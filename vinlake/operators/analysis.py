@@ -158,6 +158,7 @@ def supplier_score_trend(raw: DataFrame) -> DataFrame:
     """Per supplier and arrival month: reviews, average score and the change from the
     supplier's previous month with reviews.  The window runs over the aggregated
     (supplier, month) rows, at most one row per month for any supplier."""
+    raw = raw.select("id", "loaded_at", "source_file", "winery", "points")
     cur = current_with_first_load(raw).where(F.col("winery").isNotNull())
     monthly = cur.groupBy("winery", F.date_trunc("month", "first_loaded_at").alias("month")).agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("points").alias("avg_points"))
@@ -170,6 +171,7 @@ def taster_disagreement(raw: DataFrame, min_tasters: int = 2) -> DataFrame:
     from vinlake.operators.raw import latest_version
     from vinlake.operators.star import WINE_NATURAL, normalised
 
+    raw = raw.select("id", "loaded_at", "source_file", *WINE_NATURAL, "taster_name", "points")
     cur = normalised(latest_version(raw, count_as=None), WINE_NATURAL).where(
         F.col("taster_name").isNotNull() & F.col("points").between(80, 100))
     g = cur.groupBy(*WINE_NATURAL).agg(

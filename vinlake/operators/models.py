@@ -100,8 +100,8 @@ def score_model_pipeline(text_col: str = "description", buckets: int = 1 << 11):
     """Spark ML pipeline: hashed word and word-pair counts (pairs carry negation such as
     "not pleasant"), category and price features, then a ridge regression of the score.
 
-    The regression uses the normal-equation solver: one distributed pass accumulates
-    the (features x features) Gram matrix, so the hashed space is kept to ``buckets``.
+    The regression is solved by L-BFGS, whose passes need one gradient vector per task
+    however many varieties and countries there are.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import (HashingTF, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer,
@@ -120,7 +120,7 @@ def score_model_pipeline(text_col: str = "description", buckets: int = 1 << 11):
         # Unstandardised ridge: hashed counts share one scale, and standardising would
         # inflate rare buckets.  Held-out error is about 0.84x the mean predictor's.
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                         standardization=False, solver="normal"),
+                         standardization=False, solver="l-bfgs"),
     ]
     return Pipeline(stages=stages)
 
@@ -138,7 +138,7 @@ def word_vector_pipeline(dim: int = 32, text_col: str = "description", seed: int
     """Word2Vec over description tokens; a description's vector is the mean of its words'.
 
     Training runs in ``partitions`` parallel tasks (models are averaged per iteration);
-    only the vocabulary (words seen at least twice) is gathered on the driver.
+    only the vocabulary is gathered on the driver.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import RegexTokenizer, Word2Vec
@@ -146,6 +146,6 @@ def word_vector_pipeline(dim: int = 32, text_col: str = "description", seed: int
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[\p{L}\p{N}]+", gaps=False,
                        toLowercase=True),
-        Word2Vec(inputCol="_words", outputCol="_vec", vectorSize=dim, minCount=2, seed=seed, maxIter=1,
+        Word2Vec(inputCol="_words", outputCol="_vec", vectorSize=dim, minCount=1, seed=seed, maxIter=1,
                  windowSize=5, numPartitions=partitions),
     ])

@@ -97,13 +97,14 @@ def gold_full_build(spark: SparkSession, source_dir: str, warehouse: str | None
 def gold_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the three reports with their refresh definitions from the current star schema.
 
-    The star schema is built first (full load into the warehouse), then the reports are
-    read from it, so they reflect silver as written.
+    Reads the facts and dimensions stored in the warehouse, rows that streams merged
+    included; a warehouse without a star schema gets one by a full load first.
     """
     from vinlake.plans.silver import write_star
 
     wh = Warehouse(spark, warehouse)
-    write_star(wh, raw_reviews(spark, source_dir))
+    if not wh.exists("silver", "fact_wine_review"):
+        write_star(wh, raw_reviews(spark, source_dir))
     facts = star.join_star(
         wh.read("silver", "fact_wine_review"), wh.read("silver", "dim_wine"),
         wh.read("silver", "dim_region"), wh.read("silver", "dim_country"), "inner",

@@ -15,14 +15,6 @@ REJECTS = "landing_rejects"
 LOAD_LOG = "load_log"
 
 
-def next_batch_id(wh: Warehouse) -> int:
-    """The next raw-layer batch number (batches are numbered per table, from 0)."""
-    if not wh.exists("bronze", LOAD_LOG):
-        return 0
-    last = wh.read("bronze", LOAD_LOG).agg(F.max("batch_id")).first()[0]
-    return 0 if last is None else int(last) + 1
-
-
 def load_deliveries(wh: Warehouse, deliveries: DataFrame, batch_id: int,
                     lexicon: DataFrame | None = None) -> DataFrame:
     """Parse deliveries and append them to the raw layer as one batch; return the parse.
@@ -63,7 +55,8 @@ def landing_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_bulk_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every landing file (latest delivery per name) into the raw layer; return its rows."""
     wh = Warehouse(spark, warehouse)
-    load_deliveries(wh, L.latest_deliveries(landing_files(spark, source_dir)), next_batch_id(wh))
+    load_deliveries(wh, L.latest_deliveries(landing_files(spark, source_dir)),
+                    wh.next_batch(("bronze", RAW_LAYER), ("bronze", REJECTS), ("bronze", LOAD_LOG)))
     return wh.read("bronze", RAW_LAYER).drop("batch_id", "loaded_at")
 
 

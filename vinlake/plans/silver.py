@@ -123,14 +123,17 @@ def fact_append_batch(spark: SparkSession, source_dir: str, batch_start: dt.date
                       warehouse: str | None = None) -> DataFrame:
     """Append the facts of the rows loaded at or after ``batch_start`` as their own batch.
 
-    Keys are computed from each row, so no dimension or earlier fact is read.
+    Keys are computed from each row, so no dimension or earlier fact is read.  The batch is
+    known by its start time: running the job again rewrites it.
     """
+    from vinlake.streaming.batches import batch_for_epoch
+
     wh = Warehouse(spark, warehouse)
     raw = raw_reviews(spark, source_dir).where(F.col("loaded_at") >= F.lit(batch_start))
-    facts = star.fact_reviews(raw, with_natural=True).withColumn("batch_id", F.lit(1).cast("long"))
-    wh.append(facts.select(*star.FACT_COLUMNS, "batch_id"), "silver", "fact_wine_review",
-              partition_by=["batch_id"])
-    appended = wh.read("silver", "fact_wine_review").where(F.col("batch_id") == 1)
+    batch_id = batch_for_epoch(wh, "fact_append", int(batch_start.timestamp()), [("silver", "fact_wine_review")])
+    facts = star.fact_reviews(raw, with_natural=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    wh.replace_partitions(facts.select(*star.FACT_COLUMNS, "batch_id"), "silver", "fact_wine_review", ["batch_id"])
+    appended = wh.read("silver", "fact_wine_review").where(F.col("batch_id") == batch_id)
     log.info("fact_append_batch: %d rows appended", appended.count())
     return facts.drop("batch_id")
 

@@ -81,6 +81,12 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
 
+    def next_batch(self, *tables: tuple[str, str]) -> int:
+        """One more than the greatest ``batch_id`` in any of ``tables`` (layer, name); 0 if none."""
+        found = [self.read(layer, name).agg({"batch_id": "max"}).first()[0]
+                 for layer, name in tables if self.exists(layer, name)]
+        return max((int(b) for b in found if b is not None), default=-1) + 1
+
     def publish(self, df: DataFrame, layer: str, name: str, comment: str) -> DataFrame:
         """Replace a table and register it in the session catalog with a description."""
         out = self.replace(df, layer, name)

@@ -44,16 +44,16 @@ def current_documents(wh: Warehouse) -> DataFrame:
 
 
 def current_postings(wh: Warehouse) -> DataFrame:
-    """Postings of the current document versions only."""
+    """Postings of the current document versions only; rows that arrived twice count once."""
     keys = current_documents(wh).select("id", *VERSION)
     post = wh.read("gold", POSTING_LOG)
-    return post.join(keys, ["id", *VERSION], "left_semi").select("term", "id", "tf", "doc_length")
+    return post.join(keys, ["id", *VERSION], "left_semi").select("term", "id", "tf", "doc_length").distinct()
 
 
 def start_index_refresh(raw_stream: DataFrame, wh: Warehouse, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     def run(df: DataFrame, epoch_id: int) -> None:
-        index_batch(wh, df, batch_for_epoch(wh, "index", epoch_id, [("gold", DOC_LOG)]))
+        index_batch(wh, df, batch_for_epoch(wh, "index", epoch_id, [("gold", DOC_LOG)], checkpoint))
 
     writer = raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": REFRESH_EVERY})).start()
