@@ -114,9 +114,8 @@ def judged_pages(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
                    .agg(F.max(F.coalesce(F.col("found.verdict") == "allow", F.lit(False))).alias("trusted"))
                    .withColumn("blocked", F.coalesce(whole == "block", F.lit(False)) & ~F.col("trusted")), "hosts")
     ranks = standing(host_links(pages, hosts), hosts)
-    average = hosts.agg((1 / F.count("*")).alias("average"))
-    suspects = (ranks.crossJoin(F.broadcast(average))  # one row
-                .withColumn("suspect", F.col("distrust") - F.col("trust") > MARGIN * F.col("average")))
+    average = 1 / max(1, hosts.count())
+    suspects = ranks.withColumn("suspect", F.col("distrust") - F.col("trust") > MARGIN * average)
     return (ruled.drop("html").join(suspects, "host", "left")
             .select("page_id", "host", "path", "found.rule",
                     F.coalesce("found.verdict", F.when(F.col("suspect"), "block").otherwise("allow")).alias("verdict"),
