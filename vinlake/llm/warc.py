@@ -31,6 +31,7 @@ from vinlake.sources.tables import read_table
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+READ_BYTES = 16 << 20  # packed bytes that one task reads back
 LEVEL = 3
 # Seekable format: magic number of the skippable frame, and of the footer that ends it.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -187,7 +188,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 yield batch_of([parse_record(data[r["record_start"]:r["record_start"] + r["record_bytes"]])
                                 for r in frame["records"]], RECORDS_ARROW)
 
-    frames = index.groupBy("bundle", "frame_start", "frame_bytes").agg(
+    packed = index.select("bundle", "frame_start", "frame_bytes").distinct().agg(F.sum("frame_bytes")).first()[0]
+    tasks = (packed or 0) // READ_BYTES + 1
+    frames = index.repartition(tasks, "bundle", "frame_start").groupBy("bundle", "frame_start", "frame_bytes").agg(
         F.collect_list(F.struct("record_start", "record_bytes")).alias("records"))  # one frame's records
     return frames.mapInArrow(read, RECORDS)
 
