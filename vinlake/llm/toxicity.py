@@ -9,7 +9,7 @@ is the mean of its three most toxic passages, so long texts hide nothing.
 
 The models learn from three of four parts of the labelled rows (by hashed id); the rest sets
 the midpoint and slope that turn evidence into a score from 0 to 1.  The table of differences
-sent to every task has 32^5 half-precision entries whatever the input.  Null texts and texts
+sent to every task has 32^5 half-precision entries whatever the input, and travels compressed.  Null texts and texts
 without letters have evidence 0; a single class of labels gives every text the score 0.
 """
 
@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -120,6 +121,11 @@ def evidence_of(text: str | None, ratios: np.ndarray) -> float:
     return float(top.mean()) if len(top) else 0.0
 
 
+@lru_cache(maxsize=1)
+def unpacked_ratios(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.float16)
+
+
 @dataclass
 class ToxicityModel:
     ratios: np.ndarray
@@ -157,11 +163,13 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 
 
 def evidence(text: Column, ratios: np.ndarray) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(ratios)
+    packed = zstandard.compress(ratios.astype(np.float16).tobytes())
+    shared = SparkSession.active().sparkContext.broadcast(packed)
 
     @pandas_udf("double")
     def judge(texts: pd.Series) -> pd.Series:
-        return pd.Series([evidence_of(t, shared.value) for t in texts], dtype="float64")
+        table = unpacked_ratios(shared.value)
+        return pd.Series([evidence_of(t, table) for t in texts], dtype="float64")
 
     return judge(text)
 
