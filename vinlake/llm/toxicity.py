@@ -1,13 +1,14 @@
 """Toxicity scores from two Kneser-Ney character models, one toxic and one ordinary.
 
 Texts are folded to 32 symbols (letters without accents, other scripts' letters by code, one
-gap for everything else).  Both classes count 5-grams over all labelled texts; a class that
-has not seen an expression falls back, with Kneser-Ney discounting, to continuation counts
-that the classes share, so rare expressions speak for neither.  What a passage of eight
+gap for everything else).  Each class counts the 5-grams of its labelled texts; a class that has not
+seen an expression falls back, with Kneser-Ney discounting, to continuation counts that both
+share and that cover all documents, so rare expressions speak for neither.  What a passage of eight
 symbols says is the difference of its two log-likelihoods per symbol, and a text's evidence
 is the mean of its three most toxic passages, so long texts hide nothing.
 
-The models learn from three of four parts of the labelled rows (by hashed id); the rest sets
+At most ``LABELS`` labels are used, one from each cell of the hashed ids, so that they can be
+sent to the documents and no text is shuffled.  The models learn from three of four parts of the labelled rows (by hashed id); the rest sets
 the midpoint and slope that turn evidence into a score from 0 to 1.  The table of differences
 sent to every task has 32^5 half-precision entries whatever the input, and travels compressed.  Null texts and texts
 without letters have evidence 0; a single class of labels gives every text the score 0.
@@ -35,6 +36,8 @@ PASSAGE = 8
 TOP_PASSAGES = 3
 SLICE = 1 << 20
 BINS_PER_UNIT = 50
+LABELS = 1_000_000
+UNLABELLED = -1
 
 
 @lru_cache(maxsize=1)
@@ -69,20 +72,24 @@ def slices(text: str | None):
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
-    """(toxic, gram, n) over all rows of (text, toxic)."""
+    """(toxic, gram, n) over all rows of (text, toxic); unlabelled texts count each gram once a task."""
 
     def count(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for toxic, text in zip(batch["toxic"], batch["text"]):
-                total = totals.setdefault(int(toxic), np.zeros(SYMBOLS**ORDER, np.int32))
+                if toxic not in totals:
+                    totals[toxic] = np.zeros(SYMBOLS**ORDER, np.int8 if toxic == UNLABELLED else np.int32)
                 for grams in slices(text):
-                    seen, n = np.unique(grams, return_counts=True)
-                    total[seen] += n.astype(np.int32)
+                    if toxic == UNLABELLED:
+                        totals[toxic][grams] = 1
+                    else:
+                        seen, n = np.unique(grams, return_counts=True)
+                        totals[toxic][seen] += n.astype(np.int32)
         for toxic, total in totals.items():
             seen = np.flatnonzero(total)
             for part in np.array_split(seen, len(seen) // 500_000 + 1):
-                yield pd.DataFrame({"toxic": toxic, "gram": part, "n": total[part]})
+                yield pd.DataFrame({"toxic": toxic, "gram": part, "n": total[part].astype(np.int64)})
 
     return (labelled.select("text", "toxic").mapInPandas(count, "toxic int, gram int, n long")
             .groupBy("toxic", "gram").agg(F.sum("n").alias("n")))
@@ -148,12 +155,22 @@ def calibrated(bins: pd.DataFrame) -> tuple[float, float]:
     return middle / BINS_PER_UNIT, 4.0
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
-    """Fit on rows with doc_id, text and toxic (0 or 1); other rows are left out."""
-    labelled = labelled.where("toxic in (0, 1)")
+def with_labels(documents: DataFrame, labels: DataFrame, most: int = LABELS) -> DataFrame:
+    """doc_id, text and toxic of all documents; toxic is null but for at most ``most`` labelled ones."""
+    key = F.xxhash64("doc_id")
+    chosen = (labels.where("toxic in (0, 1)").groupBy(F.pmod(key, F.lit(most)).alias("cell"))
+              .agg(F.min_by(F.struct("doc_id", "toxic"), F.struct(key, "doc_id", "toxic")).alias("label"))
+              .select("label.doc_id", "label.toxic"))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+
+
+def fit(documents: DataFrame) -> ToxicityModel:
+    """Fit on rows with doc_id, text and toxic: 0, 1 or anything else for unlabelled."""
+    labelled = documents.where("toxic in (0, 1)")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    counts = count_grams(labelled.where(part > 0)).toPandas()
-    if counts["toxic"].nunique() < 2:
+    learnt = F.when(F.col("toxic").isin(0, 1) & (part > 0), F.col("toxic")).otherwise(UNLABELLED)
+    counts = count_grams(documents.withColumn("toxic", learnt)).toPandas()
+    if not {0, 1} <= set(counts["toxic"]):
         return ToxicityModel(np.zeros(SYMBOLS**ORDER, np.float16), np.inf, 1.0)
     ratios = log_ratios(counts)
     bins = (labelled.where(part == 0)
@@ -186,6 +203,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read_table(spark, source_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit(with_labels(documents, labels))
     return (documents.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
