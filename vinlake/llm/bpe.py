@@ -29,7 +29,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LONG_TEXT = 50_000
 LONG_GAP = 1_000
 # Unicode white space, as the split pattern's \s sees it.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 GAP = re.compile(f"[{SPACE}]{{{LONG_GAP},}}")
 # No match holds a non-space followed by a space, or a letter beside a digit.
 SAFE_CUT = re.compile(f"[^{SPACE}](?=[{SPACE}])|[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
