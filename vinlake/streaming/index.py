@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vinlake.operators import search as s
 from vinlake.operators.raw import latest_version
 from vinlake.plans.warehouse import Warehouse
-from vinlake.streaming.batches import batch_for_epoch
+from vinlake.streaming.batches import batch_for_epoch, content_key
 
 DOC_LOG = "index_document_log"
 POSTING_LOG = "index_posting_log"
@@ -53,7 +53,7 @@ def current_postings(wh: Warehouse) -> DataFrame:
 def start_index_refresh(raw_stream: DataFrame, wh: Warehouse, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     def run(df: DataFrame, epoch_id: int) -> None:
-        index_batch(wh, df, batch_for_epoch(wh, "index", epoch_id, [("gold", DOC_LOG)], checkpoint))
+        index_batch(wh, df, batch_for_epoch(wh, "index", epoch_id, [("gold", DOC_LOG)], content_key(df)))
 
     writer = raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": REFRESH_EVERY})).start()
