@@ -7,6 +7,8 @@ from tests.compare import assert_same, duck
 from vinlake.plans import analysis, quality, raw
 
 SQL_CASES = [
+    (analysis.price_outliers_by_variety, analysis.PRICE_OUTLIERS_BY_VARIETY_SQL),
+    (raw.review_corrections, raw.REVIEW_CORRECTIONS_SQL),
     (analysis.metric_query_by_name, analysis.METRIC_QUERY_BY_NAME_SQL),
     (analysis.supplier_leaderboard_min_reviews, analysis.SUPPLIER_LEADERBOARD_MIN_REVIEWS_SQL),
     (analysis.price_band_share, analysis.PRICE_BAND_SHARE_SQL),
@@ -37,7 +39,7 @@ def test_matches_reference_sql(spark, sf, job, sql):
     assert_same(df, sql, sf)
 
 
-@pytest.mark.parametrize("job,sql", SQL_CASES[:8], ids=[c[0].__name__ for c in SQL_CASES[:8]])
+@pytest.mark.parametrize("job,sql", SQL_CASES[:10], ids=[c[0].__name__ for c in SQL_CASES[:10]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
@@ -143,6 +145,29 @@ def test_gate_blocks_on_failure(spark, sf, tmp_path):
     assert all(r.blocked == any(x.status == "FAIL" for x in rows) for r in rows)
 
 
+def test_gate_notices_lost_facts_and_publishes_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from vinlake.plans.landing import RAW_LAYER
+    from vinlake.plans.silver import write_star
+    from vinlake.plans.warehouse import Warehouse
+    from vinlake.sources.tables import RAW_SCHEMA
+
+    now = dt.datetime(2027, 1, 1)
+    rows = [(i, "Italy", "made up for the test", None, 90, 10, "Tuscany", None, None, "Ann", None, f"t{i}",
+             "Red", "W") for i in range(8)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).withColumns({
+        "source_file": F.lit("a.csv"), "loaded_at": F.lit(now).cast("timestamp_ntz"), "batch_id": F.lit(0)})
+    for name, kept, blocked in (("whole", 8, False), ("damaged", 5, True)):
+        wh = Warehouse(spark, str(tmp_path / name))
+        wh.replace(raw, "bronze", RAW_LAYER, partition_by=["batch_id"])
+        write_star(wh, raw.where(F.col("id") < kept))
+        found = quality.dq_bronze_to_silver_reconciliation(spark, "unused", now, wh.root).first()
+        assert (found.metric_value, found.status) == (8 - kept, "FAIL" if blocked else "PASS")
+        assert all(r.blocked == blocked for r in quality.dq_gate(spark, "unused", now, wh.root).collect())
+        assert wh.exists("gold", "winery_metrics") != blocked
+
+
 def test_dimension_keys_unique(spark, sf):
     for r in quality.dq_dimension_key_uniqueness(spark, sf).collect():
         assert r.duplicate_keys == 0 and r.members > 0

@@ -68,3 +68,25 @@ def test_stray_quotes_and_unreadable_files(spark):
     found = L.parse_records(bad).groupBy("file_name", "reason").count().collect()
     assert {(r["file_name"], r["reason"], r["count"]) for r in found} == {
         ("cut.gz", "unreadable_file", 1), ("latin.gz", "unreadable_file", 1), ("good.gz", None, 3)}
+
+
+def test_searches_share_one_index_that_streamed_rows_join(spark, sf):
+    from pyspark.sql import functions as F
+
+    from vinlake.plans import search
+    from vinlake.sources.tables import raw_reviews
+    from vinlake.streaming.index import index_batch
+
+    root = new_run_dir(spark, "lasting")
+    wh = Warehouse(spark, root)
+    search.text_search(spark, sf, warehouse=root).collect()
+    files = wh.read("gold", "search_postings").inputFiles()
+    before = wh.read("gold", "search_postings").count()
+    search.text_search(spark, sf, query="cherry", warehouse=root).collect()
+    assert wh.read("gold", "search_postings").inputFiles() == files
+    repeated = raw_reviews(spark, sf).where("description IS NOT NULL").orderBy("id").limit(3)
+    new = repeated.limit(1).withColumns({"id": F.lit(-5).cast("long"), "description": F.lit("zyzzyva notes")})
+    for batch in (0, 1):
+        index_batch(wh, repeated.unionByName(new), batch)
+    assert [r.id for r in search.text_search(spark, sf, query="zyzzyva", warehouse=root).collect()] == [-5]
+    assert search.SearchIndex(wh).postings.count() == before + 2

@@ -200,14 +200,17 @@ def test_pruned_search_is_exact_and_prunes(spark, sf, tmp_path):
              ("full-bodied red wine with dark fruit flavors", (F.col("country") == "France") & (F.col("price") <= 30))]
     pruned_any = False
     for query, where in cases:
-        terms = [r.term for r in s.query_terms(spark, query).collect()]
+        terms = s.query_terms(spark, query)
         cands = s.pruned_hits(idx.documents, idx.postings, terms, where, 5, idx.terms, idx.corpus)
-        if cands is not None:
-            pruned_any = pruned_any or cands.count() < n_docs
+        pruned_any = pruned_any or cands.count() < n_docs
         fast = [(r.id, round(r.score, 9)) for r in
-                s.search(spark, idx.documents, idx.postings, query, where, 5, term_df=idx.terms, corpus=idx.corpus,
-                         prune_min_postings=0).collect()]
-        full = [(r.id, round(r.score, 9)) for r in s.search(spark, idx.documents, idx.postings, query, where, 5).collect()]
+                s.search(spark, idx.documents, idx.postings, query, where, 5, term_df=idx.terms,
+                         corpus=idx.corpus).collect()]
+        wanted = spark.createDataFrame([(0, t) for t in terms], "q int, term string")
+        every = s.score_terms(idx.postings, wanted, *s.corpus_stats(idx.documents), ["q"])
+        allowed = idx.documents.where(where if where is not None else F.lit(True)).select("id")
+        full = [(r.id, round(r.score, 9)) for r in
+                every.join(allowed, "id").orderBy(*s.rank_order()).limit(5).collect()]
         assert fast == full, query
     assert pruned_any
 

@@ -91,3 +91,22 @@ def test_embeddings_cover_every_review_and_group_similar_text(spark, sf):
     _, n = duck("SELECT count(DISTINCT id) FROM wine_reviews WHERE description IS NOT NULL", sf)
     assert len(rows) == n[0][0]
     assert all(v.shape == (32,) and np.isfinite(v).all() for v in rows.values())
+
+
+def test_adjusted_scores_for_thousands_of_assessors(spark):
+    from vinlake.operators.models import adjusted_supplier_scores
+
+    rows = spark.range(24_000).selectExpr(
+        "concat('w', id % 7) AS winery", "concat('t', id % 6000) AS taster_name", "80 + (id * 7919) % 21 AS points")
+    scores, held = adjusted_supplier_scores(rows)
+    got = {r.winery: r.adjusted_points for r in scores.collect()}
+    held.unpersist()
+    w, t = np.arange(24_000) % 7, np.arange(24_000) % 6000
+    y = 80.0 + (np.arange(24_000) * 7919) % 21
+    # Reference: alternate the closed-form solutions of the three groups of effects.
+    a, b, mu = np.zeros(7), np.zeros(6000), y.mean()
+    for _ in range(3000):
+        a = np.bincount(w, y - mu - b[t]) / (np.bincount(w) + 10)
+        b = np.bincount(t, y - mu - a[w]) / (np.bincount(t) + 10)
+        mu = (y - a[w] - b[t]).mean()
+    assert all(abs(got[f"w{i}"] - mu - a[i]) < 1e-6 for i in range(7))

@@ -1,8 +1,8 @@
 """Text features: tokens, lexicon sentiment and one-sentence extractive summaries.
 
 Tokens are the maximal runs of Unicode letters and digits in the lower-cased text.
-Sentiment is computed entirely in the JVM from array functions over the token array
-(no shuffle, no Python).  The summary needs per-document term frequencies, which array
+Sentiment looks every token up in a hashed lexicon, whole Arrow batches at a time, without
+a shuffle.  The summary needs per-document term frequencies, which array
 functions can only get with a quadratic scan, so it runs as an Arrow-batched pandas
 UDF: one linear pass per description, still without any shuffle.
 """
@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +27,6 @@ SENTENCE_PATTERN = r"[^.!?]+[.!?]*"
 
 # Map s to s / sqrt(s^2 + ALPHA), a VADER-style squashing into (-1, 1).
 SENTIMENT_ALPHA = 15.0
-# A lexicon larger than this is not inlined into the plan.
-MAX_LEXICON_WORDS = 50_000
 
 
 def tokens(text: str | Column) -> Column:
@@ -34,10 +35,7 @@ def tokens(text: str | Column) -> Column:
 
 
 def load_lexicon(lexicon: DataFrame) -> tuple[list[str], list[float], list[str]]:
-    """Read a (word, weight, kind) lexicon; it is small by nature, and checked to be."""
-    n = lexicon.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has {n} words; at most {MAX_LEXICON_WORDS} can be inlined")
+    """Read a (word, weight, kind) lexicon: one entry per word of a language's vocabulary."""
     rows = lexicon.select("word", "weight", "kind").collect()
     scored = [(r.word, float(r.weight)) for r in rows if r.kind in ("positive", "negative")]
     negators = sorted(r.word for r in rows if r.kind == "negator")
@@ -45,21 +43,24 @@ def load_lexicon(lexicon: DataFrame) -> tuple[list[str], list[float], list[str]]
 
 
 def sentiment_sum(toks: Column, words: list[str], weights: list[float], negators: list[str]) -> Column:
-    """Sum of lexicon weights over a token array, a weight negated right after a negator.
-
-    The array is paired with itself shifted by one (``zip_with``), so each token sees
-    its predecessor in one linear pass.
-    """
-    wmap = F.map_from_arrays(F.array(*[F.lit(w) for w in words]),
-                             F.array(*[F.lit(x) for x in weights]))
-    neg = F.array(*[F.lit(w) for w in negators]) if negators else F.array().cast("array<string>")
-    prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), toks), 1, F.size(toks))
-
-    def weighted(tok, before):
-        w = F.coalesce(F.try_element_at(wmap, tok), F.lit(0.0))
-        return F.when(F.coalesce(F.array_contains(neg, before), F.lit(False)), -w).otherwise(w)
-
-    return F.aggregate(F.zip_with(toks, prev, weighted), F.lit(0.0), lambda acc, x: acc + x)
+    """Sum of lexicon weights over a token array, a weight negated right after a negator."""
+    known = pa.array(words, pa.string())
+    negating = pa.array(negators, pa.string())
+    weight_of = np.array([*weights, 0.0])  # the last entry is that of unknown words
+
+    @F.arrow_udf("double")
+    def total(docs: pa.Array) -> pa.Array:
+        lengths = pc.fill_null(pc.list_value_length(docs), 0).to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(docs)), lengths)
+        flat = docs.flatten()
+        found = pc.fill_null(pc.index_in(flat, value_set=known), len(known))
+        weight = weight_of[found.to_numpy(zero_copy_only=False)]
+        negates = pc.is_in(flat, value_set=negating).to_numpy(zero_copy_only=False)
+        after = np.flatnonzero(negates[:-1] & (owner[1:] == owner[:-1])) + 1
+        weight[after] *= -1
+        return pa.array(np.bincount(owner, weight, len(docs)).astype(float))
+
+    return total(toks)
 
 
 def squash(s: Column) -> Column:

@@ -181,3 +181,38 @@ def taster_disagreement(raw: DataFrame, min_tasters: int = 2) -> DataFrame:
         F.stddev_samp(F.col("points").cast("double")).alias("stddev_points"))
     return g.where(F.col("tasters") >= min_tasters).withColumn(
         "spread", F.col("max_points") - F.col("min_points"))
+
+
+def current_rows(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each id's latest rows; identical rows count once, differing ones all count.
+
+    The other columns travel as one digest, which tells differing rows apart.
+    """
+    rest = [c for c in raw.columns if c not in {"id", "loaded_at", "source_file", *columns}]
+    digest = F.sha2(F.to_json(F.struct(*rest)), 256) if rest else F.lit("")
+    latest = Window.partitionBy("id").orderBy(F.desc("loaded_at"), F.desc("source_file"))
+    rows = raw.select(*{"id": 0, "loaded_at": 0, "source_file": 0, **dict.fromkeys(columns)}, digest.alias("_rest"))
+    return rows.withColumn("_age", F.rank().over(latest)).where("_age = 1").distinct().select(*columns)
+
+
+def price_outliers(raw: DataFrame, spread: float = 1.5) -> DataFrame:
+    """Current reviews whose price is not above 0 or lies outside their variety's usual range.
+
+    The range reaches beyond the quartiles by ``spread`` times their distance on a log
+    scale.  Quartiles come from counts per (variety, price), so a variety with a large
+    share of all reviews is never sorted as a whole.
+    """
+    rows = current_rows(raw, ["id", "title", "variety", "winery", "source_file", "price"]).where(
+        F.col("price").isNotNull() & F.col("variety").isNotNull())
+    counts = rows.where("price > 0").groupBy("variety", "price").agg(F.count(F.lit(1)).alias("n"))
+    by_variety = Window.partitionBy("variety")
+    placed = counts.select("variety", "price", F.sum("n").over(by_variety).alias("total"),
+                           F.sum("n").over(by_variety.orderBy("price")).alias("upto"))
+    quartiles = placed.groupBy("variety").agg(
+        F.min(F.when(F.col("upto") * 4 >= F.col("total"), F.col("price"))).cast("double").alias("q1"),
+        F.min(F.when(F.col("upto") * 4 >= F.col("total") * 3, F.col("price"))).cast("double").alias("q3"))
+    usual = quartiles.select("variety", (F.col("q1") * F.pow(F.col("q1") / F.col("q3"), F.lit(spread))).alias("usual_low"),
+                             (F.col("q3") * F.pow(F.col("q3") / F.col("q1"), F.lit(spread))).alias("usual_high"))
+    return rows.join(usual, "variety", "left").where(
+        (F.col("price") <= 0) | (F.col("price") < F.round("usual_low", 6)) | (F.col("price") > F.round("usual_high", 6))
+    ).select("id", "title", "variety", "winery", "source_file", "price", "usual_low", "usual_high")

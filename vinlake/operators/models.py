@@ -7,28 +7,51 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ASSESSORS = 5_000
+# The solve stops when the residual has shrunk by this factor.
+SOLVE_TOLERANCE = 1e-11
 
 
-def _gram_partials(t_count: int):
-    """Per-partition sums of v v^T / (n_w + lam) and v S_w / (n_w + lam) over suppliers."""
+def _assessor_sums(per_supplier: DataFrame, size: int, lam: float, x: np.ndarray | None = None) -> np.ndarray:
+    """Sum over suppliers of v q / (n_w + lam), v being a supplier's counts per assessor and in all.
 
-    def run(batches, lam):
-        size = t_count + 1
-        g = np.zeros((size, size))
-        h = np.zeros(size)
+    q is v . x, or the supplier's score total without ``x``.  Tasks return one number per
+    assessor they met, added up before the driver receives them.
+    """
+    def run(batches):
+        out = np.zeros(size)
         for pdf in batches:
-            for cells, n_w, s_w in zip(pdf["cells"], pdf["n_w"], pdf["s_w"]):
-                v = np.zeros(size)
-                for c in cells:
-                    v[int(c["t"])] += float(c["n"])
-                v[t_count] = float(n_w)
-                scale = 1.0 / (float(n_w) + lam)
-                g += np.outer(v, v) * scale
-                h += v * float(s_w) * scale
-        yield pd.DataFrame({"g": [g.ravel().tolist()], "h": [h.tolist()]})
-
-    return run
+            if pdf.empty:
+                continue
+            owner = np.repeat(np.arange(len(pdf)), pdf["t"].map(len))
+            t, n = np.concatenate(pdf["t"].to_numpy()), np.concatenate(pdf["n"].to_numpy())
+            n_w = pdf["n_w"].to_numpy()
+            q = pdf["s_w"].to_numpy() if x is None else np.bincount(owner, n * x[t], len(pdf)) + n_w * x[-1]
+            q = q / (n_w + lam)
+            out[:-1] += np.bincount(t, n * q[owner], size - 1)
+            out[-1] += n_w @ q
+        hit = np.flatnonzero(out)
+        yield pd.DataFrame({"i": hit, "v": out[hit]})
+
+    sums = per_supplier.mapInPandas(run, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    total = np.zeros(size)
+    total[sums["i"].to_numpy(dtype=int)] = sums["v"]
+    return total
+
+
+def _conjugate_gradients(product, rhs: np.ndarray, scale: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Solve A x = rhs for a symmetric positive definite A given by ``product``; ``scale`` is near its diagonal."""
+    r = rhs - product(x)
+    z = r / scale
+    p, rz = z, r @ z
+    stop = SOLVE_TOLERANCE ** 2 * (rhs @ (rhs / scale))
+    while rz > stop:
+        ap = product(p)
+        step = rz / (p @ ap)
+        x, r = x + step * p, r - step * ap
+        z = r / scale
+        rz, before = r @ z, rz
+        p = z + (rz / before) * p
+    return x
 
 
 def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str = "winery",
@@ -37,63 +60,51 @@ def adjusted_supplier_scores(rows: DataFrame, lam: float = 10.0, supplier: str =
 
     The objective depends on the rows only through per-(supplier, assessor) counts and
     sums, so rows are first reduced to those cells.  Eliminating the supplier effects
-    leaves a small dense system in (b, mu) whose matrix is a sum of per-supplier outer
-    products; it is accumulated per partition (mapInPandas), tree-summed across
-    executors and solved exactly on the driver ((assessors + 1) squared numbers).  Supplier effects then follow
-    in closed form in one more aggregation.
+    leaves a symmetric system in (b, mu), solved by conjugate gradients: each step is one
+    pass over the cells, and the driver holds one number per assessor.  Supplier effects
+    then follow in closed form.
 
-    Returns the scores and the persisted cell table they read; the caller releases
-    the latter (``unpersist``) once the scores are written.
+    Returns the scores and the persisted table they read; the caller releases the latter
+    (``unpersist``) once the scores are written.
     """
+    spark = rows.sparkSession
     cells = rows.groupBy(supplier, assessor).agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col(score).cast("double")).alias("s"))
-    cells = cells.persist()
-    assessors = cells.select(assessor).distinct()
-    t_count = assessors.count()
-    if t_count > MAX_ASSESSORS:
-        raise ValueError(f"{t_count} assessors; the exact solve handles at most {MAX_ASSESSORS}")
-    if t_count == 0:
-        empty = rows.sparkSession.createDataFrame(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col(score).cast("double")).alias("s")).persist()
+    totals = cells.groupBy(assessor).agg(F.sum("n").alias("n"), F.sum("s").alias("s")).toPandas()
+    if totals.empty:
+        empty = spark.createDataFrame(
             [], f"{supplier} string, review_count bigint, raw_avg_points double, adjusted_points double")
         return empty, cells
-    names = [r[0] for r in assessors.orderBy(assessor).collect()]
-    index = {n: i for i, n in enumerate(names)}
-    idx_map = F.create_map(*[x for n, i in index.items() for x in (F.lit(n), F.lit(i))])
-    per_supplier = cells.groupBy(supplier).agg(
-        F.collect_list(F.struct(idx_map[F.col(assessor)].alias("t"), F.col("n").alias("n"))).alias("cells"),
-        F.sum("n").alias("n_w"), F.sum("s").alias("s_w"))
-    run = _gram_partials(t_count)
-    size = t_count + 1
-    partials = per_supplier.mapInPandas(lambda it: run(it, lam), "g array<double>, h array<double>")
-    # Partial sums are combined in a tree on the executors, so the driver receives one
-    # (assessors + 1)-square matrix, not one per partition.
-    g, h = partials.rdd.map(lambda r: (np.asarray(r["g"]), np.asarray(r["h"]))).treeReduce(
-        lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=2)
-    g = g.reshape(size, size)
-    per_assessor = {r[0]: (r[1], r[2]) for r in
-                    cells.groupBy(assessor).agg(F.sum("n"), F.sum("s")).collect()}
-    n_t = np.array([per_assessor[n][0] for n in names])
-    s_t = np.array([per_assessor[n][1] for n in names])
-    total_n, total_s = n_t.sum(), s_t.sum()
-    # Unknowns x = (b_1..b_T, mu).  Row t: (n_t+lam) b_t + n_t mu - G[t,:] x = S_t - h[t].
-    # Last row: N mu + sum_t n_t b_t - G[T,:] x = S - h[T].
-    a = -g.copy()
-    a[np.arange(t_count), np.arange(t_count)] += n_t + lam
-    a[:t_count, t_count] += n_t
-    a[t_count, :t_count] += n_t
-    a[t_count, t_count] += total_n
-    rhs = np.concatenate([s_t, [total_s]]) - h
-    x = np.linalg.solve(a, rhs)
-    b, mu = x[:t_count], float(x[t_count])
-    b_map = F.create_map(*[v for n, bi in zip(names, b) for v in (F.lit(n), F.lit(float(bi)))])
-    effects = cells.groupBy(supplier).agg(
-        ((F.sum("s") - F.sum("n") * F.lit(mu) - F.sum(F.col("n") * b_map[F.col(assessor)]))
-         / (F.sum("n") + F.lit(lam))).alias("a"))
-    stats = rows.groupBy(supplier).agg(F.count(F.lit(1)).alias("review_count"),
-                                       F.avg(F.col(score).cast("double")).alias("raw_avg_points"))
-    out = stats.join(effects, supplier).select(
-        supplier, "review_count", "raw_avg_points", (F.lit(mu) + F.col("a")).alias("adjusted_points"))
-    return out, cells
+    totals = totals.sort_values(assessor, ignore_index=True)
+    numbers = spark.createDataFrame(
+        list(zip(totals[assessor], range(len(totals)))), f"{assessor} string, t int")
+    per_supplier = cells.join(numbers, assessor).groupBy(supplier).agg(
+        F.collect_list(F.struct("t", "n")).alias("c"), F.sum("n").alias("n_w"), F.sum("s").alias("s_w"),
+    ).select(supplier, F.col("c.t").alias("t"), F.col("c.n").alias("n"), "n_w", "s_w").persist()
+    n_t, s_t = totals["n"].to_numpy(), totals["s"].to_numpy()
+    size = len(totals) + 1
+    rhs = np.append(s_t, s_t.sum()) - _assessor_sums(per_supplier.drop(supplier), size, lam)
+    cells.unpersist()
+
+    def product(x: np.ndarray) -> np.ndarray:
+        own = np.append((n_t + lam) * x[:-1] + n_t * x[-1], n_t @ x[:-1] + n_t.sum() * x[-1])
+        return own - _assessor_sums(per_supplier.drop(supplier), size, lam, x)
+
+    start = np.append(np.zeros(size - 1), s_t.sum() / n_t.sum())
+    x = _conjugate_gradients(product, rhs, np.append(n_t + lam, n_t.sum()), start)
+    mu = float(x[-1])
+
+    def scores(batches):
+        for pdf in batches:
+            lenience = np.array([n @ x[t] for t, n in zip(pdf["t"], pdf["n"])], dtype=float)
+            n_w, s_w = pdf["n_w"], pdf["s_w"]
+            yield pd.DataFrame({
+                supplier: pdf[supplier], "review_count": n_w.astype("int64"), "raw_avg_points": s_w / n_w,
+                "adjusted_points": mu + (s_w - n_w * mu - lenience) / (n_w + lam)})
+
+    out = per_supplier.mapInPandas(
+        scores, f"{supplier} string, review_count bigint, raw_avg_points double, adjusted_points double")
+    return out, per_supplier
 
 
 def score_model_pipeline(text_col: str = "description", buckets: int = 1 << 11):

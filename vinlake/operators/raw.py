@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,23 @@ def latest_version(raw: DataFrame, key: str = "id", order: tuple[str, ...] = ("l
     return g.select(*cols).select(*raw.columns, *([count_as] if count_as else []))
 
 
+def corrections(raw: DataFrame, key: str = "id",
+                order: tuple[str, ...] = ("loaded_at", "source_file")) -> DataFrame:
+    """One row per value that a later version of a row changed, with the value before and after.
+
+    Identical rows are one version; versions follow each other by ``order``, then by their
+    other columns.  Rows are dealt by key once, for both the distinct and the comparison.
+    """
+    values = [c for c in raw.columns if c != key and c not in order]
+    versions = Window.partitionBy(key).orderBy(*order, *[F.col(c).asc_nulls_first() for c in values])
+    compared = raw.repartition(key).distinct().select(
+        key, *order, F.struct(*values).alias("new"), F.lag(F.struct(*values)).over(versions).alias("old")
+    ).where(F.col("old").isNotNull())
+    changes = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").cast("string").alias("old_value"),
+                                 F.col(f"new.{c}").cast("string").alias("new_value")) for c in values])
+    return compared.select(key, F.inline(changes), *reversed(order)).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def change_feed(raw: DataFrame, offset: dt.datetime, upto: dt.datetime | None = None,
                 ts: str = "loaded_at") -> DataFrame:
     """Rows loaded after ``offset`` and at or before ``upto``; filters reach the scan."""

@@ -222,22 +222,6 @@ def _running_window():
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-# Batches with at most this many new-member candidates are matched against the
-# dimension by broadcasting the batch; larger ones use a shuffled anti-join.
-MERGE_BROADCAST_LIMIT = 2_000_000
-
-
-def new_members(batch_members: DataFrame, existing: DataFrame, key: str,
-                broadcast_limit: int = MERGE_BROADCAST_LIMIT) -> DataFrame:
-    """Members of a batch whose key is not yet in the dimension (insert-only merge).
-
-    The dimension grows with the data while a batch is small, so the batch's keys
-    (counted first, and broadcast only under ``broadcast_limit``) are looked up in the
-    dimension with a semi-join that scans it without shuffling it; the few keys found
-    are then removed from the batch.  Larger batches fall back to a plain anti-join.
-    """
-    n = batch_members.count()
-    if n <= broadcast_limit:
-        seen = existing.select(key).join(F.broadcast(batch_members.select(key)), key, "left_semi")
-        return batch_members.join(seen, key, "left_anti")
+def new_members(batch_members: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """Members of a batch whose key is not yet in the dimension (insert-only merge)."""
     return batch_members.join(existing.select(key), key, "left_anti")

@@ -88,6 +88,11 @@ def supplier_score_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.supplier_score_trend(raw_reviews(spark, source_dir))
 
 
+def price_outliers_by_variety(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews priced far outside their variety's usual range, as candidates for correction."""
+    return analysis.price_outliers(raw_reviews(spark, source_dir))
+
+
 def taster_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products scored by two or more assessors, with how far apart their scores are."""
     return analysis.taster_disagreement(raw_reviews(spark, source_dir))
@@ -185,3 +190,17 @@ SELECT NULLIF(variety, '') AS variety, NULLIF(winery, '') AS winery, NULLIF(desi
 FROM {_CURRENT} c WHERE taster_name IS NOT NULL AND points BETWEEN 80 AND 100
 GROUP BY 1, 2, 3 HAVING count(DISTINCT taster_name) >= 2
 """
+
+PRICE_OUTLIERS_BY_VARIETY_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY id ORDER BY loaded_at DESC, source_file DESC) AS age
+                          FROM (SELECT DISTINCT * FROM wine_reviews) d) r
+           WHERE age = 1 AND price IS NOT NULL AND variety IS NOT NULL),
+s AS (SELECT variety, price, row_number() OVER (PARTITION BY variety ORDER BY price) AS k,
+             count(*) OVER (PARTITION BY variety) AS n FROM c WHERE price > 0),
+q AS (SELECT variety, CAST(max(price) FILTER (WHERE k = ceil(n / 4.0)) AS DOUBLE) AS q1,
+             CAST(max(price) FILTER (WHERE k = ceil(3 * n / 4.0)) AS DOUBLE) AS q3 FROM s GROUP BY variety),
+u AS (SELECT variety, q1 * pow(q1 / q3, 1.5) AS usual_low, q3 * pow(q3 / q1, 1.5) AS usual_high FROM q)
+SELECT id, title, variety, winery, source_file, price, usual_low, usual_high
+FROM c LEFT JOIN u USING (variety)
+WHERE price <= 0 OR price < round(usual_low, 6) OR price > round(usual_high, 6)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vinlake.operators import reports, star
-from vinlake.plans.silver import table_sizes
+from vinlake.plans.silver import ensure_star, table_sizes
 from vinlake.plans.warehouse import Warehouse
 from vinlake.sources.tables import raw_reviews
 
@@ -30,6 +30,12 @@ def build_reports(facts: DataFrame, refresh: bool) -> dict[str, DataFrame]:
     }
 
 
+def stored_report_facts(wh: Warehouse) -> DataFrame:
+    """Report facts read from the stored star schema (refresh definition: with geography)."""
+    return star.join_star(wh.read("silver", "fact_wine_review"), wh.read("silver", "dim_wine"),
+                          wh.read("silver", "dim_region"), wh.read("silver", "dim_country"), "inner")
+
+
 def publish_reports(wh: Warehouse, facts: DataFrame, refresh: bool) -> DataFrame:
     for name, df in build_reports(facts, refresh).items():
         wh.publish(df, "gold", name, DESCRIPTIONS[name])
@@ -100,16 +106,9 @@ def gold_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = N
     Reads the facts and dimensions stored in the warehouse, rows that streams merged
     included; a warehouse without a star schema gets one by a full load first.
     """
-    from vinlake.plans.silver import write_star
-
     wh = Warehouse(spark, warehouse)
-    if not wh.exists("silver", "fact_wine_review"):
-        write_star(wh, raw_reviews(spark, source_dir))
-    facts = star.join_star(
-        wh.read("silver", "fact_wine_review"), wh.read("silver", "dim_wine"),
-        wh.read("silver", "dim_region"), wh.read("silver", "dim_country"), "inner",
-    )
-    return publish_reports(wh, facts, True)
+    ensure_star(wh, raw_reviews(spark, source_dir))
+    return publish_reports(wh, stored_report_facts(wh), True)
 
 
 # Reference SQL for the reports, over the raw table ``wine_reviews`` (portable to DuckDB).

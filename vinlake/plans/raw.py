@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vinlake.operators import masking, raw as raw_ops, star
-from vinlake.sources.tables import raw_reviews
+from vinlake.sources.tables import RAW_COLUMNS, raw_reviews
 
 FEED_OFFSET = dt.datetime(2026, 12, 1)
 FEED_UPTO = dt.datetime(2026, 12, 20)
@@ -20,6 +20,11 @@ def review_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_ops.latest_version(raw_reviews(spark, source_dir))
 
 
+def review_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value that a re-sent review changed, with the file and time that changed it."""
+    return raw_ops.corrections(raw_reviews(spark, source_dir))
+
+
 def raw_layer_change_feed(spark: SparkSession, source_dir: str, offset: dt.datetime = FEED_OFFSET,
                           upto: dt.datetime = FEED_UPTO) -> DataFrame:
     """Raw rows loaded after a consumer's offset, up to a pinned upper bound."""
@@ -58,3 +63,13 @@ MASKED_RAW_REVIEWS_SQL = """
 SELECT * REPLACE ('***RESTRICTED***' AS taster_name, '***RESTRICTED***' AS taster_twitter_handle)
 FROM wine_reviews
 """
+
+_VALUES = [c for c in RAW_COLUMNS if c != "id"]
+REVIEW_CORRECTIONS_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at, source_file,
+                                        {", ".join(f"{c} NULLS FIRST" for c in _VALUES)}) AS k
+           FROM (SELECT DISTINCT * FROM wine_reviews) d)
+""" + " UNION ALL ".join(f"""
+SELECT b.id, '{c}' AS column_name, CAST(a.{c} AS VARCHAR) AS old_value, CAST(b.{c} AS VARCHAR) AS new_value,
+       b.source_file, b.loaded_at
+FROM v a JOIN v b ON a.id = b.id AND b.k = a.k + 1 WHERE a.{c} IS DISTINCT FROM b.{c}""" for c in _VALUES)

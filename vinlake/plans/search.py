@@ -8,29 +8,35 @@ from pyspark.sql import functions as F
 from vinlake.operators import search as s
 from vinlake.plans.warehouse import Warehouse
 from vinlake.sources.tables import raw_reviews, read_table
+from vinlake.streaming.index import DOC_LOG, current_documents, current_postings
 
 
 class SearchIndex:
-    """The two index tables, read from a warehouse."""
+    """The index kept in a warehouse: the stored tables, brought up to date by streamed rows.
+
+    Term and corpus statistics are stored with a full build; once rows have been streamed
+    in they are None, and a search derives them from the current tables.
+    """
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
+        self.streamed = wh.exists("gold", DOC_LOG)
 
     @property
     def documents(self) -> DataFrame:
-        return self.wh.read("gold", "search_documents")
+        return current_documents(self.wh) if self.streamed else self.wh.read("gold", "search_documents")
 
     @property
     def postings(self) -> DataFrame:
-        return self.wh.read("gold", "search_postings")
+        return current_postings(self.wh) if self.streamed else self.wh.read("gold", "search_postings")
 
     @property
-    def terms(self) -> DataFrame:
-        return self.wh.read("gold", "search_terms")
+    def terms(self) -> DataFrame | None:
+        return None if self.streamed else self.wh.read("gold", "search_terms")
 
     @property
-    def corpus(self) -> DataFrame:
-        return self.wh.read("gold", "search_corpus")
+    def corpus(self) -> DataFrame | None:
+        return None if self.streamed else self.wh.read("gold", "search_corpus")
 
 
 def write_index(wh: Warehouse, raw: DataFrame) -> SearchIndex:
@@ -43,12 +49,16 @@ def write_index(wh: Warehouse, raw: DataFrame) -> SearchIndex:
 
 
 def _index(spark, source_dir, warehouse):
-    return write_index(Warehouse(spark, warehouse), raw_reviews(spark, source_dir))
+    """The warehouse's index; built only where there is none (its corpus table is written last)."""
+    wh = Warehouse(spark, warehouse)
+    if wh.exists("gold", "search_corpus") or wh.exists("gold", DOC_LOG):
+        return SearchIndex(wh)
+    return write_index(wh, raw_reviews(spark, source_dir))
 
 
 def search_index_build(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the index over review descriptions; returns the postings."""
-    return _index(spark, source_dir, warehouse).postings
+    return write_index(Warehouse(spark, warehouse), raw_reviews(spark, source_dir)).postings
 
 
 def text_search(spark: SparkSession, source_dir: str, query: str = "fruity red wine with cherry notes",

@@ -42,10 +42,26 @@ def write_star(wh: Warehouse, raw: DataFrame) -> None:
     """Full load: replace the four dimensions, then the fact (batch 0)."""
     for name, build in DIMENSIONS.items():
         wh.replace(build(raw), "silver", name)
+    write_facts(wh, raw)
+
+
+def write_facts(wh: Warehouse, raw: DataFrame) -> None:
+    """Replace the fact table by the facts of ``raw``, as batch 0."""
     fact = star.fact_reviews(raw, with_natural=False).withColumn("batch_id", F.lit(0).cast("long"))
     wh.replace(fact, "silver", "fact_wine_review", partition_by=["batch_id"])
 
 
+def ensure_star(wh: Warehouse, raw: DataFrame, names: list[str] = STAR_TABLES) -> None:
+    """Build those of the named star tables that the warehouse does not hold yet."""
+    for name in names:
+        if wh.exists("silver", name):
+            continue
+        if name in DIMENSIONS:
+            wh.replace(DIMENSIONS[name](raw), "silver", name)
+        else:
+            write_facts(wh, raw)
+
+
 def _build_dimension(spark: SparkSession, source_dir: str, name: str, warehouse: str | None):
     wh = Warehouse(spark, warehouse)
     return wh.replace(DIMENSIONS[name](raw_reviews(spark, source_dir)), "silver", name)
@@ -76,8 +92,7 @@ def fact_review_build(spark: SparkSession, source_dir: str, warehouse: str | Non
     natural values their keys stand for, for checking."""
     wh = Warehouse(spark, warehouse)
     raw = raw_reviews(spark, source_dir)
-    stored = star.fact_reviews(raw, with_natural=False).withColumn("batch_id", F.lit(0).cast("long"))
-    wh.replace(stored, "silver", "fact_wine_review", partition_by=["batch_id"])
+    write_facts(wh, raw)
     return star.fact_reviews(raw, with_natural=True)
 
 

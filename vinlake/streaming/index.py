@@ -38,16 +38,23 @@ def index_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
 
 
 def current_documents(wh: Warehouse) -> DataFrame:
-    """The latest version of every id, without ids whose latest version has no description."""
-    log = wh.read("gold", DOC_LOG).drop("batch_id")
+    """The latest version of every id, stored or streamed in, without ids whose latest
+    version has no description."""
+    log = wh.read("gold", DOC_LOG).select(*s.DOC_COLUMNS)
+    if wh.exists("gold", "search_documents"):
+        log = log.unionByName(wh.read("gold", "search_documents").select(*s.DOC_COLUMNS))
     return s.with_length(latest_version(log, count_as=None).where(F.col("description").isNotNull()))
 
 
 def current_postings(wh: Warehouse) -> DataFrame:
     """Postings of the current document versions only; rows that arrived twice count once."""
     keys = current_documents(wh).select("id", *VERSION)
-    post = wh.read("gold", POSTING_LOG)
-    return post.join(keys, ["id", *VERSION], "left_semi").select("term", "id", "tf", "doc_length").distinct()
+    columns = ["term", "id", "tf", "doc_length"]
+    post = wh.read("gold", POSTING_LOG).join(keys, ["id", *VERSION], "left_semi").select(*columns)
+    if wh.exists("gold", "search_documents"):
+        kept = wh.read("gold", "search_documents").join(keys, ["id", *VERSION], "left_semi").select("id")
+        post = post.unionByName(wh.read("gold", "search_postings").join(kept, "id", "left_semi").select(*columns))
+    return post.distinct()
 
 
 def start_index_refresh(raw_stream: DataFrame, wh: Warehouse, checkpoint: str,
