@@ -9,6 +9,8 @@ from vinlake.plans import analysis, quality, raw
 SQL_CASES = [
     (analysis.price_outliers_by_variety, analysis.PRICE_OUTLIERS_BY_VARIETY_SQL),
     (raw.review_corrections, raw.REVIEW_CORRECTIONS_SQL),
+    (raw.dimension_name_variants, raw.DIMENSION_NAME_VARIANTS_SQL),
+    (quality.dq_log_backfill, quality.DQ_LOG_BACKFILL_SQL),
     (analysis.metric_query_by_name, analysis.METRIC_QUERY_BY_NAME_SQL),
     (analysis.supplier_leaderboard_min_reviews, analysis.SUPPLIER_LEADERBOARD_MIN_REVIEWS_SQL),
     (analysis.price_band_share, analysis.PRICE_BAND_SHARE_SQL),
@@ -39,7 +41,7 @@ def test_matches_reference_sql(spark, sf, job, sql):
     assert_same(df, sql, sf)
 
 
-@pytest.mark.parametrize("job,sql", SQL_CASES[:10], ids=[c[0].__name__ for c in SQL_CASES[:10]])
+@pytest.mark.parametrize("job,sql", SQL_CASES[:12], ids=[c[0].__name__ for c in SQL_CASES[:12]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
@@ -139,6 +141,24 @@ def test_check_run_replaces_today_and_keeps_history(spark, sf, tmp_path):
     assert len(first) == hist[0][0] + 6
 
 
+def test_backfill_keeps_other_days(spark, sf, tmp_path):
+    wh = str(tmp_path / "wh")
+    before = {tuple(r) for r in quality.dq_check_run(spark, sf, warehouse=wh).collect()}
+    rebuilt = {tuple(r) for r in quality.dq_log_backfill(spark, sf, warehouse=wh).collect()}
+    days = {r[0].date() for r in rebuilt}
+    log = spark.read.parquet(f"{wh}/monitoring/dq_results").select("run_ts", "check_name", "layer", "metric_value",
+                                                                   "threshold", "status")
+    assert {tuple(r) for r in log.collect()} == rebuilt | {r for r in before if r[0].date() not in days}
+
+
+def test_name_variants(spark):
+    names = ["Caf\u00e9  Rouge", "Cafe\u0301 rouge ", "Cafe rouge", "Cafe\u0301 rouge ", " ", "", None, "b", "B"]
+    df = spark.createDataFrame([(n,) for n in names], "winery string")
+    got = {(r.spelling, r.row_count, r.proposed_name) for r in raw.raw_ops.name_variants(df, ["winery"]).collect()}
+    assert got == {("Caf\u00e9  Rouge", 1, "Cafe\u0301 rouge "), ("Cafe\u0301 rouge ", 2, "Cafe\u0301 rouge "),
+                   ("b", 1, "B"), ("B", 1, "B")}
+
+
 def test_gate_blocks_on_failure(spark, sf, tmp_path):
     rows = quality.dq_gate(spark, sf, warehouse=str(tmp_path / "wh")).collect()
     assert len(rows) == 6

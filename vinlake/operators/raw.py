@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def latest_version(raw: DataFrame, key: str = "id", order: tuple[str, ...] = ("loaded_at", "source_file"),
@@ -53,6 +56,32 @@ def change_feed(raw: DataFrame, offset: dt.datetime, upto: dt.datetime | None =
     return raw.where(cond)
 
 
+@F.pandas_udf(StringType())
+def plain_name(spellings: pd.Series) -> pd.Series:
+    """A name without the differences that do not matter: composed Unicode (which Spark has no
+    function for), single spaces, lower case."""
+    return spellings.map(lambda s: " ".join(unicodedata.normalize("NFC", s).split()).lower())
+
+
+def name_variants(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """Spellings of one name in each field, with their rows and the name to use for all of them.
+
+    The most frequent spelling is proposed, on ties the first by code point.  Null and blank
+    values are left out.  Rows are counted per spelling before anything else, so names are
+    compared over distinct spellings only.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("spelling")) for c in fields])
+    counted = (raw.select(F.inline(values)).where("spelling IS NOT NULL")
+               .groupBy("field", "spelling").agg(F.count(F.lit(1)).alias("row_count")))
+    named = counted.withColumn("name", plain_name("spelling")).where("name <> ''")
+    same = Window.partitionBy("field", "name")
+    return named.select(
+        "field", "spelling", "row_count",
+        F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).over(same).alias("proposed_name"),
+        F.count(F.lit(1)).over(same).alias("spellings"),
+    ).where("spellings > 1").drop("spellings")
+
+
 def profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty strings and exact distinct non-null values.
 

@@ -225,3 +225,23 @@ def _running_window():
 def new_members(batch_members: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Members of a batch whose key is not yet in the dimension (insert-only merge)."""
     return batch_members.join(existing.select(key), key, "left_anti")
+
+
+def fact_faults(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Review keys whose stored facts differ from the expected ones, repeats counted.
+
+    Facts are compared by a digest of all their columns, so no text is shuffled.
+    """
+    def side(facts: DataFrame, sign: int) -> DataFrame:
+        digest = F.sha2(F.to_json(F.struct(*FACT_COLUMNS)), 256)
+        return facts.select("review_key", digest.alias("digest"), F.lit(sign).alias("sign"))
+
+    per_fact = side(expected, 1).unionByName(side(stored, -1)).groupBy("review_key", "digest").agg(
+        F.count_if(F.col("sign") > 0).alias("e"), F.count_if(F.col("sign") < 0).alias("s"))
+    per_key = per_fact.groupBy("review_key").agg(
+        F.sum("e").alias("expected_facts"), F.sum("s").alias("stored_facts"),
+        F.bool_or(F.col("e") != F.col("s")).alias("differs"))
+    more, fewer = F.col("stored_facts") > F.col("expected_facts"), F.col("stored_facts") < F.col("expected_facts")
+    return per_key.where("differs").select(
+        "review_key", "expected_facts", "stored_facts",
+        F.when(fewer, "missing").when(more, "surplus").otherwise("changed").alias("problem"))

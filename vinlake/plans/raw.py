@@ -13,6 +13,7 @@ FEED_OFFSET = dt.datetime(2026, 12, 1)
 FEED_UPTO = dt.datetime(2026, 12, 20)
 READER_ROLE = "ANALYST"
 OWNER_ROLES = ("OWNER",)
+NAME_FIELDS = [*star.REGION_NATURAL, *star.WINE_NATURAL]
 
 
 def review_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def review_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_ops.corrections(raw_reviews(spark, source_dir))
 
 
+def dimension_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers, products and places stored under several spellings, which split their figures."""
+    return raw_ops.name_variants(raw_reviews(spark, source_dir), NAME_FIELDS)
+
+
 def raw_layer_change_feed(spark: SparkSession, source_dir: str, offset: dt.datetime = FEED_OFFSET,
                           upto: dt.datetime = FEED_UPTO) -> DataFrame:
     """Raw rows loaded after a consumer's offset, up to a pinned upper bound."""
@@ -73,3 +79,14 @@ WITH v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at, sour
 SELECT b.id, '{c}' AS column_name, CAST(a.{c} AS VARCHAR) AS old_value, CAST(b.{c} AS VARCHAR) AS new_value,
        b.source_file, b.loaded_at
 FROM v a JOIN v b ON a.id = b.id AND b.k = a.k + 1 WHERE a.{c} IS DISTINCT FROM b.{c}""" for c in _VALUES)
+
+DIMENSION_NAME_VARIANTS_SQL = r"""
+WITH v AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS field, {c} AS spelling FROM wine_reviews" for c in NAME_FIELDS) + r"""),
+n AS (SELECT field, spelling, count(*) AS row_count,
+             lower(trim(regexp_replace(nfc_normalize(spelling), '[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]+', ' ', 'g'))) AS name
+      FROM v WHERE spelling IS NOT NULL GROUP BY field, spelling)
+SELECT field, spelling, row_count,
+       first_value(spelling) OVER (PARTITION BY field, name ORDER BY row_count DESC, spelling) AS proposed_name
+FROM n WHERE name <> '' QUALIFY count(*) OVER (PARTITION BY field, name) > 1
+"""
