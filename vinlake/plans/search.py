@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vinlake.operators import search as s
 from vinlake.plans.warehouse import Warehouse
 from vinlake.sources.tables import raw_reviews, read_table
-from vinlake.streaming.index import DOC_LOG, current_documents, current_postings
+from vinlake.streaming.index import DOC_LOG, current_documents, current_postings, has_streamed_rows
 
 
 class SearchIndex:
@@ -20,7 +20,7 @@ class SearchIndex:
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
-        self.streamed = wh.exists("gold", DOC_LOG)
+        self.streamed = has_streamed_rows(wh)
 
     @property
     def documents(self) -> DataFrame:

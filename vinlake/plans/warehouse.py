@@ -66,7 +66,8 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        # An empty partitioned table has no file to take the schema from.
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, name)) if partition_by else self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: list[str] | None = None) -> None:

@@ -5,11 +5,14 @@ it carries (to a document log) and the postings of those versions (to a postings
 The current index is a view: the latest version of each id across the document log
 (skipping ids whose latest version has no description), and the postings of exactly
 those versions.  A later version therefore replaces an earlier one without rewriting
-any file, and a replayed batch rewrites only its own partitions.
+any file, and a replayed batch rewrites only its own partitions.  :func:`compact_index`
+folds both logs into the stored index from time to time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,24 +40,62 @@ def index_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
     wh.replace_partitions(post.withColumn("batch_id", b), "gold", POSTING_LOG, ["batch_id"])
 
 
+def has_streamed_rows(wh: Warehouse) -> bool:
+    """Whether batches have arrived since the stored index was written or last compacted."""
+    return wh.exists("gold", DOC_LOG) and not wh.read("gold", DOC_LOG).where(F.col("batch_id") >= 0).isEmpty()
+
+
+def _current_versions(wh: Warehouse) -> DataFrame:
+    """The latest version of every id, stored or streamed in, with or without a description."""
+    known = [wh.read("gold", name).select(*s.DOC_COLUMNS) for name in (DOC_LOG, "search_documents")
+             if wh.exists("gold", name)]
+    return latest_version(reduce(DataFrame.unionByName, known), count_as=None)
+
+
 def current_documents(wh: Warehouse) -> DataFrame:
-    """The latest version of every id, stored or streamed in, without ids whose latest
-    version has no description."""
-    log = wh.read("gold", DOC_LOG).select(*s.DOC_COLUMNS)
-    if wh.exists("gold", "search_documents"):
-        log = log.unionByName(wh.read("gold", "search_documents").select(*s.DOC_COLUMNS))
-    return s.with_length(latest_version(log, count_as=None).where(F.col("description").isNotNull()))
+    """The current versions that have a description."""
+    return s.with_length(_current_versions(wh).where(F.col("description").isNotNull()))
 
 
 def current_postings(wh: Warehouse) -> DataFrame:
     """Postings of the current document versions only; rows that arrived twice count once."""
     keys = current_documents(wh).select("id", *VERSION)
     columns = ["term", "id", "tf", "doc_length"]
-    post = wh.read("gold", POSTING_LOG).join(keys, ["id", *VERSION], "left_semi").select(*columns)
+    parts = []
+    if wh.exists("gold", POSTING_LOG):
+        parts.append(wh.read("gold", POSTING_LOG).join(keys, ["id", *VERSION], "left_semi").select(*columns))
     if wh.exists("gold", "search_documents"):
         kept = wh.read("gold", "search_documents").join(keys, ["id", *VERSION], "left_semi").select("id")
-        post = post.unionByName(wh.read("gold", "search_postings").join(kept, "id", "left_semi").select(*columns))
-    return post.distinct()
+        parts.append(wh.read("gold", "search_postings").join(kept, "id", "left_semi").select(*columns))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def compact_index(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Fold the logs into the stored index and return its postings with each term's ``df``.
+
+    The folded postings must equal a fresh build over ``raw``, the rows streamed in so far;
+    otherwise the job raises and the logs stay.  The tables are replaced in an order that
+    leaves the current index right after a stop at any point: postings before documents,
+    logs last.  Ids whose latest version has no description stay in the document log (as
+    batch -1), so that an older version arriving late does not bring them back.
+    """
+    post = wh.replace(current_postings(wh), "state", "compacted_postings")
+    versions = wh.replace(_current_versions(wh), "state", "compacted_documents")
+    fresh = s.postings(s.documents(raw)).select(*post.columns)
+    both = post.withColumn("n", F.lit(1)).unionByName(fresh.withColumn("n", F.lit(-1)))
+    if not both.groupBy(*post.columns).agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
+        raise RuntimeError("the compacted index differs from a fresh build; the logs were kept")
+    post = wh.replace(post.repartitionByRange("term", "id").sortWithinPartitions("term"), "gold", "search_postings")
+    described = F.col("description").isNotNull()
+    docs = wh.replace(s.with_length(versions.where(described)), "gold", "search_documents")
+    terms = wh.replace(s.term_frequencies(post), "gold", "search_terms")
+    wh.replace(s.corpus_table(docs), "gold", "search_corpus")
+    withdrawn = versions.where(~described).withColumn("batch_id", F.lit(-1).cast("long"))
+    wh.replace(withdrawn, "gold", DOC_LOG, partition_by=["batch_id"])
+    if wh.exists("gold", POSTING_LOG):
+        nothing = wh.spark.createDataFrame([], wh.read("gold", POSTING_LOG).schema)
+        wh.replace(nothing, "gold", POSTING_LOG, partition_by=["batch_id"])
+    return post.join(terms.withColumn("df", F.col("df").cast("long")), "term")
 
 
 def start_index_refresh(raw_stream: DataFrame, wh: Warehouse, checkpoint: str,
