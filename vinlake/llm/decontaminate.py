@@ -1,12 +1,14 @@
 """Training documents that hold benchmark items, verbatim or edited.
 
-Items and documents are compared as sequences of lower-case words.  Seeds are word trigrams
-of the items; a first pass over all documents counts in how many each occurs, and of every
-``STRETCH`` neighbouring trigrams of an item the rarest becomes a seed.  So common phrases
-start no comparison, yet every copy that keeps ``SEED_WORDS + STRETCH - 1`` words in a row is
-found, however often it was copied.  Around the seeds that a document shares with an item, a
-Smith-Waterman alignment scores the passage: +1 for an equal word, -1 for a changed, missing
-or added one.  The item has leaked if the score reaches ``SHARE`` of its words.
+Items and documents are compared as sequences of lower-case words.  A Smith-Waterman alignment
+scores a passage: +1 for an equal word, -1 for a changed, missing or added one.  The item has
+leaked if the score reaches ``SHARE`` of its words.
+
+Only passages that can reach it are aligned.  Edits cut a copy into one more run of equal words
+than there are edits, so a copy of score s keeps at least s - 1 of the item's word pairs.  A first
+pass over all documents counts in how many each pair occurs; an item's most common pairs are left
+out, but only so many that every such copy still holds ``SEEDS_SHARED`` of the others, its seeds.
+So common phrases start few comparisons, and no copy is lost, wherever its edits fall.
 
 Items shorter than ``LEAST_WORDS`` words identify no text and never match; null texts count as
 empty.  Items are taken in blocks of bounded size, each sent to all tasks.
@@ -14,6 +16,7 @@ empty.  Items are taken in blocks of bounded size, each sent to all tasks.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 
 from vinlake.sources.tables import read_table
 
-SEED_WORDS = 3
-STRETCH = 4
+SEED_WORDS = 2
+SEEDS_SHARED = 3  # at most SHARE * LEAST_WORDS - 1
 SHARE = 0.5
 LEAST_WORDS = 8
 ITEMS_AT_ONCE = 20_000
@@ -39,11 +42,24 @@ class Items(NamedTuple):
     vocabulary: dict[str, int]
     words: list[np.ndarray]  # per item
     ids: list[int]
-    grams: np.ndarray  # sorted distinct trigram codes
+    edits: np.ndarray  # the most that a leak of each item can have
+    grams: np.ndarray  # sorted distinct codes of word pairs
+
+
+class Seeds(NamedTuple):
+    """Items and places of the seeds; those of pair g are at ``first[g]`` to ``first[g + 1]``."""
+
+    first: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+
+def least_score(size: int) -> int:
+    return math.ceil(SHARE * size)
 
 
 def codes_of(words: np.ndarray, size: int) -> np.ndarray:
-    """A code per trigram; -1 where a word is not in the vocabulary."""
+    """A code per word pair; -1 where a word is not in the vocabulary."""
     if len(words) < SEED_WORDS:
         return np.empty(0, np.int64)
     codes, known = np.zeros(len(words) - SEED_WORDS + 1, np.int64), True
@@ -62,7 +78,8 @@ def read_items(rows: list) -> Items:
             words.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in found], np.int64))
             ids.append(row["item_id"])
     grams = [codes_of(w, len(vocabulary)) for w in words]
-    return Items(vocabulary, words, ids, np.unique(np.concatenate(grams)) if grams else np.empty(0, np.int64))
+    edits = np.array([len(w) - least_score(len(w)) for w in words], np.int64)
+    return Items(vocabulary, words, ids, edits, np.unique(np.concatenate(grams)) if grams else np.empty(0, np.int64))
 
 
 def numbered(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
@@ -71,7 +88,7 @@ def numbered(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
 
 
 def gram_places(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Where in ``words`` a trigram of the items starts, and its index in ``items.grams``."""
+    """Where in ``words`` a word pair of the items starts, and its index in ``items.grams``."""
     codes = codes_of(words, len(items.vocabulary))
     places = np.flatnonzero(codes >= 0)
     at = np.searchsorted(items.grams, codes[places])
@@ -79,16 +96,20 @@ def gram_places(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray
     return places[hit], at[hit]
 
 
-def pick_seeds(items: Items, frequency: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-    """Per chosen trigram, the (item, place) pairs it stands for."""
-    seeds = defaultdict(list)
+def pick_seeds(items: Items, frequency: np.ndarray) -> Seeds:
+    """The rarest word pairs of each item, as many as every leak needs to hold ``SEEDS_SHARED``."""
+    grams, owners, places = [], [], []
     for item, words in enumerate(items.words):
         at = np.searchsorted(items.grams, codes_of(words, len(items.vocabulary)))
-        seen = frequency[at]
-        chosen = {s + int(seen[s:s + STRETCH].argmin()) for s in range(max(1, len(at) - STRETCH + 1))}
-        for place in sorted(chosen):
-            seeds[int(at[place])].append((item, place))
-    return dict(seeds)
+        spared = least_score(len(words)) - 1 - SEEDS_SHARED
+        chosen = np.argsort(frequency[at], kind="stable")[:len(at) - spared]
+        grams.append(at[chosen])
+        owners.append(np.full(len(chosen), item))
+        places.append(chosen)
+    gram = np.concatenate(grams)
+    order = np.argsort(gram, kind="stable")
+    first = np.searchsorted(gram[order], np.arange(len(items.grams) + 1))
+    return Seeds(first, np.concatenate(owners)[order], np.concatenate(places)[order])
 
 
 def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,27 +131,26 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def candidate_spans(words: np.ndarray, items: Items, seeds: dict) -> Iterator[tuple[int, int, int]]:
+def candidate_spans(words: np.ndarray, items: Items, seeds: Seeds) -> Iterator[tuple[int, int, int]]:
     """(item, first word, end) of the stretches of a document to align with an item."""
-    starts = defaultdict(list)
     places, grams = gram_places(words, items)
-    for place, gram in zip(places.tolist(), grams.tolist()):
-        for item, offset in seeds.get(gram, ()):
-            starts[item].append(place - offset)
-    for item, guesses in starts.items():
-        size = len(items.words[item])
-        margin = size // 2 + 1
-        guesses.sort()
-        low = high = guesses[0]
-        for guess in guesses[1:]:
-            if guess - high > size:
-                yield item, max(0, low - margin), min(len(words), high + size + margin)
-                low = guess
-            high = guess
-        yield item, max(0, low - margin), min(len(words), high + size + margin)
-
-
-def leaks_in(texts: list, items: Items, seeds: dict) -> Iterator[tuple[int, int, float, int]]:
+    first, counts = seeds.first[grams], seeds.first[grams + 1] - seeds.first[grams]
+    at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+    if len(at) < SEEDS_SHARED:
+        return
+    item, start = seeds.item[at], np.repeat(places, counts) - seeds.place[at]
+    order = np.lexsort((start, item))
+    item, start = item[order], start[order]
+    # Added and missing words shift the start that a seed suggests, by one each.
+    apart = (np.diff(item) != 0) | (np.diff(start) > items.edits[item[1:]])
+    cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(item)]])
+    for i in np.flatnonzero(np.diff(cuts) >= SEEDS_SHARED):
+        found, low, high = int(item[cuts[i]]), int(start[cuts[i]]), int(start[cuts[i + 1] - 1])
+        edits = int(items.edits[found])
+        yield found, max(0, low - edits), min(len(words), high + len(items.words[found]) + edits)
+
+
+def leaks_in(texts: list, items: Items, seeds: Seeds) -> Iterator[tuple[int, int, float, int]]:
     """(text's position, item, score as a share of the item, last word) of every leak."""
     passages = defaultdict(list)
     for i, text in enumerate(texts):
