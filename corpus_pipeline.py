@@ -17,6 +17,8 @@ from vinlake.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose text is null or has no letter, so that no language fits."""
     model = language.fit(docs)
+    if not model.languages:  # nothing was labelled, so only the text can tell
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(spark, F.col("text"), model)["lang"]
     return docs.where(found != language.UNDETERMINED)
 
