@@ -13,6 +13,8 @@ from vinlake.llm import bpe, decontaminate, exact_dedup, language, near_dedup
 from vinlake.llm.storage import stored
 from vinlake.sources.tables import read_table
 
+ROW = "_row_key"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose text is null or has no letter, so that no language fits."""
@@ -23,23 +25,34 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     return docs.where(found != language.UNDETERMINED)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Documents with a stored key per row, as ids may be missing, repeated or shared by different texts."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "row-keys")
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Drop the rows whose key is in the only column of ``rows``, and the keys."""
+    return docs.join(rows.toDF(ROW), ROW, "left_anti").drop(ROW)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest doc_id."""
-    copies = exact_dedup.exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Of equal texts, keep one row: one with the largest doc_id."""
+    docs = with_row_keys(docs)
+    return without_rows(docs, exact_dedup.surplus_rows(docs.select(F.col(ROW).alias("row_id"), "doc_id", "text")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of documents linked by similar fingerprints, keep the one with the smallest doc_id."""
-    groups = near_dedup.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Of documents linked by similar fingerprints, keep one row: one with the smallest doc_id."""
+    docs = with_row_keys(docs)
+    return without_rows(docs, near_dedup.surplus_rows(docs.select(F.col(ROW).alias("row_id"), "doc_id", "text")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, verbatim or edited."""
-    leaks = decontaminate.leaked_items(docs, read_table(spark, source_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    docs = with_row_keys(docs)
+    leaks = decontaminate.leaked_items(docs.select(F.col(ROW).alias("doc_id"), "text"),
+                                       read_table(spark, source_dir, "benchmark"))
+    return without_rows(docs, leaks.select("doc_id"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

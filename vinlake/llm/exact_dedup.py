@@ -105,15 +105,9 @@ def named(rows: DataFrame, purpose: str) -> DataFrame:
             .select(*others, (F.col("start") + F.col("rank")).alias("name")))
 
 
-def exact_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
-
-    The largest doc_id of equal texts stays.  A null text counts as empty.  Rows that repeat
-    the surviving doc_id with the same text cannot be told apart and all stay; a null doc_id
-    stays only if no equal text has an id.
-    """
-    rows = (documents.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")
-            .mapInArrow(cut_blocks, BLOCKS))
+def named_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of rows with row_id, doc_id and text: (row_id, doc_id, n_blocks, name) and (row_id, text_sha256)."""
+    rows = documents.select("row_id", "doc_id", "text").mapInArrow(cut_blocks, BLOCKS)
     names = named(rows, "block-names")
     digests = names.where("place = 0").select("row_id", "text_sha256")
     level = names.drop("text_sha256").withColumn("left", F.col("n_blocks"))
@@ -134,6 +128,17 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     identity = finished[0]
     for part in finished[1:]:
         identity = identity.unionByName(part)
+    return identity, digests
+
+
+def exact_duplicates(documents: DataFrame) -> DataFrame:
+    """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
+
+    The largest doc_id of equal texts stays.  A null text counts as empty.  Rows that repeat
+    the surviving doc_id with the same text cannot be told apart and all stay; a null doc_id
+    stays only if no equal text has an id.
+    """
+    identity, digests = named_texts(documents.withColumn("row_id", F.monotonically_increasing_id()))
     groups = identity.groupBy("n_blocks", "name").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return (identity.join(groups, ["n_blocks", "name"]).join(digests, "row_id")
@@ -141,6 +146,13 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
+def surplus_rows(documents: DataFrame) -> DataFrame:
+    """row_id of all rows (row_id, doc_id, text) but one of each text, one with the largest doc_id."""
+    identity, _ = named_texts(documents)
+    kept = identity.groupBy("n_blocks", "name").agg(F.max(F.struct("doc_id", "row_id"))["row_id"].alias("kept"))
+    return identity.join(kept, ["n_blocks", "name"]).where("row_id <> kept").select("row_id")
+
+
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays and the size of its group."""
     return exact_duplicates(read_table(spark, source_dir, "documents"))

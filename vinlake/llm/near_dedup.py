@@ -155,6 +155,16 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
             .mapInArrow(link, "a long, b long").distinct())
 
 
+def rooted(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """Each row's other columns, its fingerprint ``print`` and the fingerprint ``root`` of its group."""
+    others = [c for c in documents.columns if c != "text"]
+    prints = stored(documents.select(*others, fingerprint(F.col("text"), shingle_words).alias("print")),
+                    "fingerprints")
+    roots = components(fingerprint_links(prints.select("print").distinct(), distance))
+    return (prints.join(roots, prints["print"] == roots["node"], "left")
+            .select(*others, "print", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     distance: int = DISTANCE) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id.
@@ -162,16 +172,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     component_id is the smallest doc_id that can be reached over links, the document's own
     included.  Null, empty and blank texts share fingerprint 0 and are linked like others.
     """
-    prints = stored(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")),
-                    "fingerprints")
-    roots = components(fingerprint_links(prints.select("print").distinct(), distance))
-    grouped = (prints.join(roots, prints["print"] == roots["node"], "left")
-               .select("doc_id", "print", F.coalesce("root", "print").alias("root")))
+    grouped = rooted(documents.select("doc_id", "text"), shingle_words, distance)
     first = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(first, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def surplus_rows(documents: DataFrame) -> DataFrame:
+    """row_id of all rows (row_id, doc_id, text) but one of each group, one with the smallest doc_id."""
+    grouped = rooted(documents, SHINGLE_WORDS, DISTANCE)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    kept = grouped.groupBy("root").agg(F.min(order)["row_id"].alias("kept"))
+    return grouped.join(kept, "root").where("row_id <> kept").select("row_id")
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its fingerprint and the group of near copies it belongs to."""
     return near_duplicates(read_table(spark, source_dir, "documents"))
