@@ -113,7 +113,7 @@ def test_check_log_keeps_one_run_per_day(spark, tmp_path):
     day1, day1_later, day2 = dt.datetime(2027, 1, 1, 8), dt.datetime(2027, 1, 1, 20), dt.datetime(2027, 1, 2, 8)
     raw = raw.withColumn("id", F.lit(1))
     for now in (day1, day1_later, day2):
-        log = record_checks(wh, quality.fact_checks(raw, fact, dim, now), now)
+        log = record_checks(wh, quality.fact_checks(raw, fact, dim, now))
     rows = log.collect()
     assert len(rows) == 12
     assert {r.run_ts for r in rows} == {day1_later, day2}
