@@ -3,8 +3,9 @@
 Two 64-bit fingerprints that differ in at most ``distance`` bits are cut into
 ``distance // 2 + 1`` segments, so that one segment differs in at most one bit.  Each
 fingerprint is indexed under all its segments with one bit deleted; fingerprints that meet
-under a signature are compared in full.  Only distinct fingerprints are indexed, and a
-signature shared by many of them yields links that keep them connected, not all pairs.
+under a signature are compared in full.  Only distinct fingerprints are indexed.  A signature
+yields a spanning forest of its links, fewer links than it has fingerprints, and a pair is
+linked only under the first signature that both have.
 """
 
 from __future__ import annotations
@@ -71,9 +72,22 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return prints(text)
 
 
+def segment_cuts(distance: int) -> np.ndarray:
+    """Where fingerprints are cut so that one segment differs in at most one bit."""
+    return np.linspace(0, 64, max(3, distance // 2 + 2)).astype(int)
+
+
+def deleted_bits(keys: np.ndarray, distance: int) -> np.ndarray:
+    """The bit that each signature leaves out."""
+    cuts = segment_cuts(distance)
+    high = keys.astype(np.uint64) >> np.uint64(50)
+    low = cuts[np.searchsorted(cuts, high.astype(int)) - 1].astype(np.uint64)
+    return ((keys.astype(np.uint64) & np.uint64((1 << 50) - 1)) >> (high - low)).astype(int)
+
+
 def signatures(prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
     """For each of the 64 bits, the fingerprints' segment around it with that bit deleted."""
-    cuts = np.linspace(0, 64, max(3, distance // 2 + 2)).astype(int)
+    cuts = segment_cuts(distance)
     for low, high in zip(cuts[:-1], cuts[1:]):
         segment = (prints >> np.uint64(low)) & np.uint64((1 << int(high - low)) - 1)
         for bit in range(low, high):
@@ -81,39 +95,76 @@ def signatures(prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
             yield (np.uint64(bit) << np.uint64(high - low)) | with_gap | (np.uint64(high) << np.uint64(50))
 
 
-def linking_pairs(prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that join any fingerprints of one signature which the full links would join.
+def first_shared(differing: np.ndarray, distance: int) -> np.ndarray:
+    """The lowest deleted bit under which fingerprints with these differing bits meet, else 64."""
+    cuts = segment_cuts(distance)
+    first = np.full(len(differing), 64)
+    for low, high in reversed(list(zip(cuts[:-1], cuts[1:]))):
+        segment = (differing >> np.uint64(low)) & np.uint64((1 << int(high - low)) - 1)
+        bit = np.where(segment == 0, 0, np.bitwise_count(segment - np.uint64(1)))
+        first = np.where(np.bitwise_count(segment) <= 1, low + bit, first)
+    return first
 
-    All that lie near a pivot are linked to it and so to each other; of the rest, only those
-    within twice the distance of the pivot can be linked to them, and one link each will do.
-    """
+
+def linked(a: np.ndarray, b: np.ndarray, deleted: np.ndarray | int, distance: int) -> np.ndarray:
+    """Whether each a and b are close and have no earlier signature in common than this one."""
+    differing = a ^ b
+    close = np.bitwise_count(differing) <= distance
+    close[close] = first_shared(differing[close], distance) == np.broadcast_to(deleted, close.shape)[close]
+    return close
+
+
+def crowded_links(prints: np.ndarray, deleted: int, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A spanning forest of one signature's links, grown from one fingerprint after another."""
     while len(prints) > 1:
-        gaps = np.bitwise_count(prints ^ prints[0])
-        near = prints[gaps <= distance]
-        yield np.repeat(near[:1], len(near) - 1), near[1:]
-        ring = prints[(gaps > distance) & (gaps <= 2 * distance)]
-        step = max(1, (1 << 20) // len(near))
-        for i in range(0, len(ring), step):
-            close = np.bitwise_count(ring[i:i + step, None] ^ near) <= distance
-            found = close.any(axis=1)
-            yield ring[i:i + step][found], near[close.argmax(axis=1)[found]]
-        prints = prints[gaps > distance]
+        reached, prints = [prints[0]], prints[1:]
+        while reached and len(prints):
+            at = reached.pop()
+            found = linked(prints, at, deleted, distance)
+            if found.any():
+                near, prints = prints[found], prints[~found]
+                yield np.repeat(at, len(near)), near
+                reached += list(near)
+
+
+def without_cycles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the links between rows a and b join rows that no earlier link has joined."""
+    above: dict[int, int] = {}
+
+    def top(i: int) -> int:
+        while (j := above.get(i, i)) != i:
+            above[i] = i = above.get(j, j)
+        return i
+
+    joins = np.zeros(len(a), bool)
+    for n, (i, j) in enumerate(zip(a.tolist(), b.tolist())):
+        i, j = top(i), top(j)
+        if i != j:
+            above[i], joins[n] = j, True
+    return joins
 
 
 def links_in(keys: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links among whole groups of equal, sorted keys."""
+    """A spanning forest of the links in each whole group of equal, sorted keys."""
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(np.append(starts, len(keys)))
     for start, size in zip(starts[sizes > FEW], sizes[sizes > FEW]):
-        yield from linking_pairs(prints[start:start + size], distance)
+        yield from crowded_links(prints[start:start + size], int(deleted_bits(keys[start:start + 1], distance)[0]),
+                                 distance)
     few = np.repeat(sizes <= FEW, sizes)
     keys, prints = keys[few], prints[few]
+    deleted = deleted_bits(keys, distance)
+    rows = []
     for step in range(1, FEW):
         meet = np.flatnonzero(keys[step:] == keys[:-step])
         if not len(meet):
             break
-        meet = meet[np.bitwise_count(prints[meet] ^ prints[meet + step]) <= distance]
-        yield prints[meet], prints[meet + step]
+        rows.append((meet[linked(prints[meet], prints[meet + step], deleted[meet], distance)], step))
+    if rows:
+        a = np.concatenate([meet for meet, _ in rows])
+        b = np.concatenate([meet + step for meet, step in rows])
+        joins = without_cycles(a, b)
+        yield prints[a[joins]], prints[b[joins]]
 
 
 def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
@@ -152,7 +203,7 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
     return (prints.select("print").mapInArrow(index, "signature long, print long")
             .repartition("signature").sortWithinPartitions("signature", "print")
-            .mapInArrow(link, "a long, b long").distinct())
+            .mapInArrow(link, "a long, b long"))
 
 
 def rooted(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
