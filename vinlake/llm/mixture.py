@@ -22,7 +22,7 @@ from vinlake.sources.tables import read_table
 WEIGHTS = [5, 2, 1]
 MOST_PASSES = 3
 BLOCK_WORDS = 128
-CHUNK_ROWS = 1 << 16
+CHUNK_ROWS = 1 << 12
 CELLS = 1 << 10
 # The golden ratio's fraction in units of 2**-31; odd, so the points repeat only after 2**31 slots.
 GOLDEN, UNIT = 1_327_217_885, 1 << 31
