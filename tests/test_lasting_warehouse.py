@@ -90,3 +90,21 @@ def test_searches_share_one_index_that_streamed_rows_join(spark, sf):
         index_batch(wh, repeated.unionByName(new), batch)
     assert [r.id for r in search.text_search(spark, sf, query="zyzzyva", warehouse=root).collect()] == [-5]
     assert search.SearchIndex(wh).postings.count() == before + 2
+
+
+def test_a_late_older_version_does_not_bring_back_a_withdrawn_description(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from vinlake.plans import search
+    from vinlake.sources.tables import RAW_SCHEMA
+    from vinlake.streaming.index import index_batch
+
+    # Made-up reviews: the second version of review 1 has lost its text.
+    version = lambda i, text, day: spark.createDataFrame([(i, "Italy", text, *[None] * 11)], RAW_SCHEMA).withColumns(
+        {"source_file": F.lit("a.csv"), "loaded_at": F.lit(dt.datetime(2027, 1, day)).cast("timestamp_ntz")})
+    wh = Warehouse(spark, new_run_dir(spark, "lasting"))
+    search.write_index(wh, version(1, None, 2).unionByName(version(2, "plum", 1)))
+    index_batch(wh, version(1, "cherry", 1), 0)
+    assert [r["term"] for r in search.SearchIndex(wh).postings.collect()] == ["plum"]

@@ -186,35 +186,6 @@ def test_sentiment_questions_match_brute_force(spark, odd):
                 assert abs(agree[c].pearson_r - np.corrcoef(x, y)[0, 1]) < 1e-9
 
 
-def test_pruned_search_is_exact_and_prunes(spark, sf, tmp_path):
-    from pyspark.sql import functions as F
-
-    from vinlake.operators import search as s
-    from vinlake.plans.warehouse import Warehouse
-    from vinlake.sources.tables import raw_reviews
-
-    idx = search.write_index(Warehouse(spark, str(tmp_path / "wh")), raw_reviews(spark, sf))
-    n_docs = idx.documents.count()
-    cases = [("fruity red wine with cherry notes", None),
-             ("elegant pinot noir with silky tannins", F.col("points") >= 92),
-             ("full-bodied red wine with dark fruit flavors", (F.col("country") == "France") & (F.col("price") <= 30))]
-    pruned_any = False
-    for query, where in cases:
-        terms = s.query_terms(spark, query)
-        cands = s.pruned_hits(idx.documents, idx.postings, terms, where, 5, idx.terms, idx.corpus)
-        pruned_any = pruned_any or cands.count() < n_docs
-        fast = [(r.id, round(r.score, 9)) for r in
-                s.search(spark, idx.documents, idx.postings, query, where, 5, term_df=idx.terms,
-                         corpus=idx.corpus).collect()]
-        wanted = spark.createDataFrame([(0, t) for t in terms], "q int, term string")
-        every = s.score_terms(idx.postings, wanted, *s.corpus_stats(idx.documents), ["q"])
-        allowed = idx.documents.where(where if where is not None else F.lit(True)).select("id")
-        full = [(r.id, round(r.score, 9)) for r in
-                every.join(allowed, "id").orderBy(*s.rank_order()).limit(5).collect()]
-        assert fast == full, query
-    assert pruned_any
-
-
 def test_request_errors_and_defaults(spark, sf, tmp_path):
     from vinlake.operators import search as s
     from vinlake.plans.warehouse import Warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vinlake.operators import search as s
 from vinlake.plans.warehouse import Warehouse
 from vinlake.sources.tables import raw_reviews, read_table
-from vinlake.streaming.index import DOC_LOG, current_documents, current_postings, has_streamed_rows
+from vinlake.streaming.index import DOC_LOG, current_documents, current_postings, has_streamed_rows, record_withdrawn
 
 
 class SearchIndex:
@@ -40,7 +40,12 @@ class SearchIndex:
 
 
 def write_index(wh: Warehouse, raw: DataFrame) -> SearchIndex:
-    """Write the document table, then postings (term-sorted files), term and corpus stats."""
+    """Write the document table, then postings (term-sorted files), term and corpus stats.
+
+    Reviews whose latest version has no description are noted, so that an older version which a
+    stream brings later does not come back.
+    """
+    record_withdrawn(wh, raw)
     docs = wh.replace(s.documents(raw), "gold", "search_documents")
     post = wh.replace(s.postings(docs).sortWithinPartitions("term"), "gold", "search_postings")
     wh.replace(s.term_frequencies(post), "gold", "search_terms")

@@ -40,6 +40,13 @@ def index_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
     wh.replace_partitions(post.withColumn("batch_id", b), "gold", POSTING_LOG, ["batch_id"])
 
 
+def record_withdrawn(wh: Warehouse, raw: DataFrame) -> None:
+    """Keep the latest version of each id that has lost its description in the document log, as batch -1."""
+    maybe = raw.where("description IS NULL").select("id").distinct()
+    latest = s.document_versions(raw.join(maybe, "id", "left_semi")).where("description IS NULL")
+    wh.replace_partitions(latest.withColumn("batch_id", F.lit(-1).cast("long")), "gold", DOC_LOG, ["batch_id"])
+
+
 def has_streamed_rows(wh: Warehouse) -> bool:
     """Whether batches have arrived since the stored index was written or last compacted."""
     return wh.exists("gold", DOC_LOG) and not wh.read("gold", DOC_LOG).where(F.col("batch_id") >= 0).isEmpty()
