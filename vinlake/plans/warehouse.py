@@ -6,13 +6,19 @@ Writes go through four verbs that match how the layers change:
 * ``append`` - rows are added to a partition of their own (raw layer, facts);
 * ``replace_partitions`` - only the partitions present in the new rows are rewritten
   (dynamic partition overwrite), e.g. one day of the check log;
-* ``publish`` - ``replace`` plus a catalog entry carrying a table description.
+* ``publish`` - a report gets a new edition, which takes over whole once it is written, and a
+  catalog entry carrying a table description.
+
+A pointer names the edition that counts.  It lives in two places that are written in turn, so a
+reader finds the old or the new one at every moment, and a job that fails half-way changes
+nothing.  Earlier editions stay readable; how long they are kept is up to the storage's rules.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vinlake.session import new_run_dir
 
@@ -50,10 +56,39 @@ class Warehouse:
 
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table has been written (and holds data files)."""
-        return path_exists(self.spark, self.path(layer, name))
+        return path_exists(self.spark, self.current_path(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.current_path(layer, name))
+
+    def current_path(self, layer: str, name: str) -> str:
+        """Where the table's rows are: a published report's current edition, else its only folder."""
+        current = self.pointer(f"{name}_edition") if layer == "gold" else None
+        return self.edition_path(name, current[1]) if current else self.path(layer, name)
+
+    def edition_path(self, name: str, edition: str) -> str:
+        return f"{self.path('gold', f'{name}_editions')}/edition={edition}"
+
+    def editions(self, name: str) -> DataFrame:
+        """All rows of all published editions of a report, with the number of their ``edition``."""
+        current = self.pointer(f"{name}_edition")[1]
+        return (self.spark.read.parquet(self.path("gold", f"{name}_editions"))
+                .where(F.col("edition") <= int(current)))
+
+    def pointer(self, name: str) -> tuple[int, str] | None:
+        """How often the pointer has moved, and its value; None if it was never set."""
+        path = self.path("state", f"{name}_pointer")
+        if not path_exists(self.spark, path):
+            return None
+        found = (self.spark.read.option("ignoreMissingFiles", "true").parquet(path)
+                 .agg(F.max(F.struct("moves", "value")).alias("last")).first()["last"])
+        return found and (found["moves"], found["value"])
+
+    def move_pointer(self, name: str, value: str) -> None:
+        """Set the pointer; the value before it stays in place until the next move."""
+        moves = (self.pointer(name) or (0,))[0] + 1
+        row = self.spark.createDataFrame([(moves, value, moves % 2)], "moves long, value string, place int")
+        self.replace_partitions(row, "state", f"{name}_pointer", ["place"])
 
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: list[str] | None = None, schema=None) -> DataFrame:
@@ -89,12 +124,19 @@ class Warehouse:
         return max((int(b) for b in found if b is not None), default=-1) + 1
 
     def publish(self, df: DataFrame, layer: str, name: str, comment: str) -> DataFrame:
-        """Replace a table and register it in the session catalog with a description."""
-        out = self.replace(df, layer, name)
+        """Write a report's next edition, let it take over and register it with a description."""
+        last = self.pointer(f"{name}_edition")
+        edition = str(int(last[1]) + 1 if last else 1)
+        folder = self.edition_path(name, edition)
+        df.write.mode("overwrite").parquet(folder)  # a failed attempt may have left files
+        self.move_pointer(f"{name}_edition", edition)
+        out = self.spark.read.parquet(folder)
+        table = f"{layer}.{name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT '{LAYER_DESCRIPTIONS[layer]}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.catalog.createTable(
-            f"{layer}.{name}", path=self.path(layer, name), source="parquet",
-            description=comment,
-        )
+        if self.spark.catalog.tableExists(table) and self.spark.table(table).schema == out.schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, path=folder, source="parquet", description=comment)
         return out
