@@ -1,158 +1,152 @@
-"""Toxicity scores from two Kneser-Ney character models, one toxic and one ordinary.
-
-Texts are folded to 32 symbols (letters without accents, other scripts' letters by code, one
-gap for everything else).  Each class counts the 5-grams of its labelled texts; a class that has not
-seen an expression falls back, with Kneser-Ney discounting, to continuation counts that both
-share and that cover all documents, so rare expressions speak for neither.  What a passage of eight
-symbols says is the difference of its two log-likelihoods per symbol, and a text's evidence
-is the mean of its three most toxic passages, so long texts hide nothing.
-
-At most ``LABELS`` labels are used, one from each cell of the hashed ids, so that they can be
-sent to the documents and no text is shuffled.  The models learn from three of four parts of the labelled rows (by hashed id); the rest sets
-the midpoint and slope that turn evidence into a score from 0 to 1.  The table of differences
-sent to every task has 32^5 half-precision entries whatever the input, and travels compressed.  Null texts and texts
-without letters have evidence 0; a single class of labels gives every text the score 0.
+"""Toxicity scores from two Kneser-Ney models of expressions, one toxic and one ordinary.
+
+An expression is a lower-cased word, or a pair of neighbouring letters in scripts without spaces
+between words.  Each class counts how many of its labelled texts hold an expression.  A discount,
+in proportion to the size of the class, is taken off every count and given to a backoff that both
+classes share: in how many of all documents the expression stands.  So rare expressions speak for
+neither class.  A text's evidence is its toxic minus its ordinary log-likelihood per expression.
+The difference for an expression shrinks with the chance that its counts arise by luck, down to
+nothing at ``LUCK`` standard deviations; thus long texts gather no evidence from noise.
+
+At most ``LABELS`` labels are used, one from each cell of the hashed ids, and the ``EXPRESSIONS``
+that differ most are sent to the tasks; both bound the classifier, not the rows it scores.  The
+models learn from three of four parts of the labelled rows (by hashed id); the rest sets the
+midpoint that turns evidence into a score from 0 to 1.  Null texts and texts without letters have
+evidence 0; a single class of labels gives every text the score 0.
 """
 
 from __future__ import annotations
 
-import unicodedata
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import zstandard
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from vinlake.llm.storage import stored
 from vinlake.sources.tables import read_table
 
-SYMBOLS = 32
-ORDER = 5
 DISCOUNT = 0.75
-PASSAGE = 8
-TOP_PASSAGES = 3
-SLICE = 1 << 20
-BINS_PER_UNIT = 50
+LUCK = 4.0
 LABELS = 1_000_000
-UNLABELLED = -1
+EXPRESSIONS = 200_000
+SLICE = 1 << 20
+BINS_PER_UNIT = 2_000
+STEEPNESS = 4.0
 
+ALL = ""  # stands for all expressions together
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+WORD = regex.compile(rf"[{UNSPACED}]+|[\p{{L}}--[{UNSPACED}]]+", regex.V1)
+WITHOUT_SPACES = regex.compile(f"[{UNSPACED}]")
+GAP = regex.compile(r"\P{L}")
 
-@lru_cache(maxsize=1)
-def folding() -> np.ndarray:
-    """Symbol of each code point: 0 a gap, 1-26 a Latin letter, 27-31 another letter."""
-    table = np.zeros(0x110000, np.uint8)
-    for code in range(0x110000):
-        char = chr(code)
-        if char.isalpha():
-            base = unicodedata.normalize("NFKD", char.lower())[0]
-            table[code] = ord(base) - 96 if "a" <= base <= "z" else 27 + code % 5
-    return table
 
+def expressions(text: str | None) -> Iterator[list[str]]:
+    """The expressions of a text, in lists that stay small however long it is."""
+    text, start = text or "", 0
+    while start < len(text):
+        gap = GAP.search(text, start + SLICE)
+        end = gap.end() if gap else len(text)
+        piece = text[start:end].lower()
+        words = WORD.findall(piece)
+        if WITHOUT_SPACES.search(piece):
+            words = [part for word in words for part in (pairs(word) if WITHOUT_SPACES.match(word) else [word])]
+        yield words
+        start = end
 
-def grams_of(text: str) -> np.ndarray:
-    symbols = folding()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-    keep = symbols > 0
-    if not keep.any():
-        return np.empty(0, np.int32)
-    keep[1:] |= symbols[:-1] > 0  # one gap after each word
-    symbols = np.concatenate([[0], symbols[keep], [0]]).astype(np.int32)
-    size = max(0, len(symbols) - ORDER + 1)
-    grams = np.zeros(size, np.int32)
-    for k in range(ORDER):
-        grams = grams * SYMBOLS + symbols[k:k + size]
-    return grams
 
+def pairs(letters: str) -> list[str]:
+    return [letters[i:i + 2] for i in range(max(1, len(letters) - 1))]
 
-def slices(text: str | None):
-    for start in range(0, len(text or ""), SLICE):
-        yield grams_of(text[start:start + SLICE])
 
+def texts_with(documents: DataFrame, known: list[str] | None = None) -> DataFrame:
+    """(toxic, expression, n): in how many texts of each kind an expression stands.
 
-def count_grams(labelled: DataFrame) -> DataFrame:
-    """(toxic, gram, n) over all rows of (text, toxic); unlabelled texts count each gram once a task."""
+    The sum over all expressions is under ``ALL``; with ``known``, only those are told apart.
+    """
+    wanted = None if known is None else documents.sparkSession.sparkContext.broadcast(frozenset(known))
 
     def count(batches):
-        totals: dict[int, np.ndarray] = {}
         for batch in batches:
+            totals: Counter = Counter()
             for toxic, text in zip(batch["toxic"], batch["text"]):
-                if toxic not in totals:
-                    totals[toxic] = np.zeros(SYMBOLS**ORDER, np.int8 if toxic == UNLABELLED else np.int32)
-                for grams in slices(text):
-                    if toxic == UNLABELLED:
-                        totals[toxic][grams] = 1
-                    else:
-                        seen, n = np.unique(grams, return_counts=True)
-                        totals[toxic][seen] += n.astype(np.int32)
-        for toxic, total in totals.items():
-            seen = np.flatnonzero(total)
-            for part in np.array_split(seen, len(seen) // 500_000 + 1):
-                yield pd.DataFrame({"toxic": toxic, "gram": part, "n": total[part].astype(np.int64)})
-
-    return (labelled.select("text", "toxic").mapInPandas(count, "toxic int, gram int, n long")
-            .groupBy("toxic", "gram").agg(F.sum("n").alias("n")))
-
-
-def log_ratios(counts: pd.DataFrame) -> np.ndarray:
-    """Per 5-gram, its toxic minus its ordinary Kneser-Ney log-probability."""
-    contexts = SYMBOLS ** (ORDER - 1)
-    seen = np.unique(counts["gram"])
-    continuations = np.bincount(seen % contexts, minlength=contexts).reshape(-1, SYMBOLS) + 0.1
-    shared = continuations / continuations.sum(axis=1, keepdims=True)
-    result = np.zeros(SYMBOLS**ORDER, np.float16)
-    by_class = [counts[counts["toxic"] == y] for y in (0, 1)]
-    for first in range(SYMBOLS):
-        low, high = first * contexts, (first + 1) * contexts
-        logs = []
-        for rows in by_class:
-            rows = rows[(rows["gram"] >= low) & (rows["gram"] < high)]
-            n = np.zeros(contexts)
-            n[rows["gram"] - low] = rows["n"]
-            n = n.reshape(-1, SYMBOLS)
-            total = n.sum(axis=1, keepdims=True)
-            backoff = np.where(total > 0, DISCOUNT * (n > 0).sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-            logs.append(np.log(np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1) + backoff * shared))
-        result[low:high] = (logs[1] - logs[0]).ravel()
-    return result
-
-
-def evidence_of(text: str | None, ratios: np.ndarray) -> float:
-    top = np.empty(0)
-    for grams in slices(text):
-        found = np.zeros(-(-len(grams) // PASSAGE) * PASSAGE, np.float32)
-        found[:len(grams)] = ratios[grams]
-        passages = np.concatenate([top, found.reshape(-1, PASSAGE).mean(axis=1)])
-        top = np.sort(passages)[-TOP_PASSAGES:]
-    return float(top.mean()) if len(top) else 0.0
-
-
-@lru_cache(maxsize=1)
-def unpacked_ratios(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.float16)
+                held = {word for words in expressions(text) for word in words}
+                totals[toxic, ALL] += len(held)
+                totals.update((toxic, word) for word in (held if wanted is None else held & wanted.value))
+            yield pd.DataFrame([(*key, n) for key, n in totals.items()], columns=["toxic", "expression", "n"])
+
+    return (documents.select("toxic", "text").mapInPandas(count, "toxic int, expression string, n long")
+            .groupBy("toxic", "expression").agg(F.sum("n").alias("n")))
+
+
+def class_differences(learnt: DataFrame, documents: DataFrame, most: int = EXPRESSIONS) -> pd.Series:
+    """Per telling expression, its toxic minus its ordinary log-probability, shrunk by luck.
+
+    ``learnt`` has texts labelled 0 or 1; ``documents`` gives the backoff both classes share.
+    """
+    nothing = pd.Series(dtype="float64")
+    texts = {r["toxic"]: r["count"] for r in learnt.groupBy("toxic").count().collect()}
+    of_class = [F.coalesce(F.sum(F.when(F.col("toxic") == y, F.col("n"))), F.lit(0)).alias(f"n{y}") for y in (0, 1)]
+    counts = stored(texts_with(learnt).groupBy("expression").agg(*of_class), "expressions")
+    sizes = counts.where(F.col("expression") == ALL).select("n0", "n1").first()
+    if set(texts) != {0, 1} or not sizes or 0 in sizes:
+        return nothing
+    discounts = [DISCOUNT * size / min(sizes) for size in sizes]
+    counts = counts.where(F.col("expression") != ALL)
+    backoff = counts.agg(*[F.sum(F.least(f"n{y}", F.lit(discounts[y]))) / sizes[y] for y in (0, 1)]).first()
+    share = texts[1] / (texts[0] + texts[1])
+    both = F.col("n0") + F.col("n1")
+    luck = (F.abs(F.col("n1") - both * share) - 0.5) / F.sqrt(both * share * (1 - share))
+    telling = (counts.withColumn("luck", luck).where(F.col("luck") > LUCK)
+               .orderBy(F.desc("luck"), "expression").limit(most).toPandas().set_index("expression"))
+    if telling.empty:
+        return nothing
+    shared = texts_with(documents.withColumn("toxic", F.lit(0)), list(telling.index)).toPandas().set_index("expression")["n"]
+    of_all = shared.reindex(telling.index) / shared[ALL]
+    logs = [np.log(np.maximum(telling[f"n{y}"] - discounts[y], 0) / sizes[y] + backoff[y] * of_all) for y in (0, 1)]
+    return (logs[1] - logs[0]) * (1 - (LUCK / telling["luck"]) ** 2)
+
+
+def evidence(text: Column, differences: pd.Series) -> Column:
+    """The mean difference over all expressions of each whole text."""
+    shared = SparkSession.active().sparkContext.broadcast(differences.to_dict())
+
+    @pandas_udf("double")
+    def judge(texts: pd.Series) -> pd.Series:
+        known = shared.value
+
+        def mean(text: str | None) -> float:
+            total, n = 0.0, 0
+            for words in expressions(text):
+                total += sum(known[word] for word in words if word in known)
+                n += len(words)
+            return total / max(n, 1)
+
+        return texts.map(mean).astype("float64")
+
+    return judge(text)
 
 
 @dataclass
 class ToxicityModel:
-    ratios: np.ndarray
+    differences: pd.Series
     midpoint: float
-    slope: float
 
 
-def calibrated(bins: pd.DataFrame) -> tuple[float, float]:
-    """The midpoint with the fewest errors in both classes alike, and a slope for the spread."""
-    both = bins.pivot_table(index="bin", columns="toxic", values="n", aggfunc="sum", fill_value=0)
+def middle(bins: pd.DataFrame) -> float:
+    """The evidence that parts the classes with the fewest errors in both alike, above 0."""
+    both = bins.pivot_table(index="bin", columns="toxic", values="n", aggfunc="sum", fill_value=0).sort_index()
     if set(both.columns) != {0, 1}:
-        return 1.0, 4.0
-    both = both.sort_index()
-    missed = both[1].cumsum() / both[1].sum()
-    alarms = 1 - both[0].cumsum() / both[0].sum()
-    errors = missed + alarms
+        return 20 / BINS_PER_UNIT
+    errors = both[1].cumsum() / both[1].sum() + 1 - both[0].cumsum() / both[0].sum()
     best = errors.index[np.isclose(errors, errors.min())]
     after = both.index[both.index > best[-1]]
-    middle = (best[0] + (after[0] if len(after) else best[-1] + 1)) / 2
-    return middle / BINS_PER_UNIT, 4.0
+    return max((best[0] + (after[0] if len(after) else best[-1] + 1)) / 2, 1) / BINS_PER_UNIT
 
 
 def with_labels(documents: DataFrame, labels: DataFrame, most: int = LABELS) -> DataFrame:
@@ -166,36 +160,22 @@ def with_labels(documents: DataFrame, labels: DataFrame, most: int = LABELS) ->
 
 def fit(documents: DataFrame) -> ToxicityModel:
     """Fit on rows with doc_id, text and toxic: 0, 1 or anything else for unlabelled."""
-    labelled = documents.where("toxic in (0, 1)")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    learnt = F.when(F.col("toxic").isin(0, 1) & (part > 0), F.col("toxic")).otherwise(UNLABELLED)
-    counts = count_grams(documents.withColumn("toxic", learnt)).toPandas()
-    if not {0, 1} <= set(counts["toxic"]):
-        return ToxicityModel(np.zeros(SYMBOLS**ORDER, np.float16), np.inf, 1.0)
-    ratios = log_ratios(counts)
-    bins = (labelled.where(part == 0)
-            .select("toxic", F.round(evidence(F.col("text"), ratios) * BINS_PER_UNIT).cast("int").alias("bin"))
-            .groupBy("toxic", "bin").agg(F.count("*").alias("n")).toPandas())
-    return ToxicityModel(ratios, *calibrated(bins))
-
-
-def evidence(text: Column, ratios: np.ndarray) -> Column:
-    packed = zstandard.compress(ratios.astype(np.float16).tobytes())
-    shared = SparkSession.active().sparkContext.broadcast(packed)
-
-    @pandas_udf("double")
-    def judge(texts: pd.Series) -> pd.Series:
-        table = unpacked_ratios(shared.value)
-        return pd.Series([evidence_of(t, table) for t in texts], dtype="float64")
-
-    return judge(text)
+    labelled = documents.where("toxic in (0, 1)").withColumn("toxic", F.col("toxic").cast("int"))
+    differences = class_differences(labelled.where(part > 0), documents)
+    if differences.empty:
+        return ToxicityModel(differences, np.inf)
+    found = F.round(evidence(F.col("text"), differences) * BINS_PER_UNIT).cast("int")
+    bins = (labelled.where(part == 0).select("toxic", found.alias("bin")).groupBy("toxic", "bin")
+            .agg(F.count("*").alias("n")).toPandas())
+    return ToxicityModel(differences, middle(bins))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 for each whole text; higher means more likely toxic."""
     if np.isinf(model.midpoint):
         return F.lit(0.0)
-    return 1 / (1 + F.exp(-model.slope * (evidence(text, model.ratios) - model.midpoint)))
+    return 1 / (1 + F.exp(-STEEPNESS * (evidence(text, model.differences) / model.midpoint - 1)))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
