@@ -191,3 +191,24 @@ def test_gate_notices_lost_facts_and_publishes_nothing(spark, tmp_path):
 def test_dimension_keys_unique(spark, sf):
     for r in quality.dq_dimension_key_uniqueness(spark, sf).collect():
         assert r.duplicate_keys == 0 and r.members > 0
+
+
+def test_approximate_counts_of_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from vinlake.operators.analysis import approx_distinct_wines_by_country
+
+    # Made-up countries with 15 to 19 products each.
+    rows = spark.range(400).select(F.col("id").cast("string").alias("country"), F.explode(F.sequence(F.lit(1), 15 + F.col("id") % 5)).alias("n"))
+    wines = rows.select("country", *[F.concat("country", F.lit(c), "n").alias(c) for c in ("variety", "winery", "designation")])
+    found = approx_distinct_wines_by_country(wines)
+    assert found.where(F.abs(F.col("approx_distinct_wines") / F.col("review_count") - 1) > 0.05).count() == 0
+
+
+def test_metrics_come_from_the_stored_star_schema(spark, sf, odd, tmp_path):
+    root = str(tmp_path / "wh")
+    key = lambda df: sorted(map(str, df.collect()))
+    want = key(analysis.metric_query_by_name(spark, sf))
+    assert key(analysis.metric_query_by_name(spark, sf, warehouse=root)) == want
+    # Another source makes no difference once the warehouse has its tables.
+    assert key(analysis.metric_query_by_name(spark, odd, warehouse=root)) == want

@@ -157,3 +157,13 @@ def test_landing_folder_of_real_files_batch_and_stream(spark, tmp_path):
     ingest.start_ingest(stream, wh, str(tmp_path / "ck")).awaitTermination()
     assert sorted(r.id for r in wh.read("bronze", RAW_LAYER).collect()) == [1, 2]
     assert [r.reason for r in wh.read("bronze", "landing_rejects").collect()] == ["field_count"]
+
+
+def test_numbers_are_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from vinlake.sources.landing import _number
+
+    cases = {"15.4999999999": 15, "15.5": 16, "-2.5": -3, "15.0": 15, "1e2": 100, "x": None, "0.49999999999999999999999": 0}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", _number(F.col("t")).alias("n")).collect()
+    assert {r["t"]: r["n"] for r in rows} == cases

@@ -231,3 +231,13 @@ def test_results_json_holds_the_requested_columns(spark, sf, tmp_path):
     out = {r.request_id: json.loads(r.response) for r in s.results_json(hits, parsed, idx.documents).collect()}
     assert [sorted(x) for x in out[1]["results"]] == [["ID", "PRICE"], ["ID", "PRICE"]]
     assert out[2] == {"error": "invalid_request"}
+
+
+def test_summaries_of_several_sentences():
+    from vinlake.functions.text import summarize
+
+    text = "Red plum. Old oak! Plum and red cherry. Fin"
+    assert summarize(text) == "Red plum."
+    assert summarize(text, 2) == "Red plum. Plum and red cherry."
+    assert summarize(text, 9) == text
+    assert summarize(" ", 2) is None and summarize(None, 2) is None

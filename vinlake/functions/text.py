@@ -1,4 +1,4 @@
-"""Text features: tokens, lexicon sentiment and one-sentence extractive summaries.
+"""Text features: tokens, lexicon sentiment and extractive summaries.
 
 Tokens are the maximal runs of Unicode letters and digits in the lower-cased text.
 Sentiment looks every token up in a hashed lexicon, whole Arrow batches at a time, without
@@ -9,6 +9,7 @@ UDF: one linear pass per description, still without any shuffle.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 
 import numpy as np
@@ -87,24 +88,25 @@ _TOKEN_RE = regex.compile(TOKEN_PATTERN)
 _SENTENCE_RE = regex.compile(SENTENCE_PATTERN)
 
 
-def summarize(text: str | None) -> str | None:
-    """The sentence whose tokens are most frequent in the whole text, earliest on ties."""
+def summarize(text: str | None, max_sentences: int = 1) -> str | None:
+    """The sentences whose tokens are most frequent in the whole text, earliest on ties, in text order."""
     if text is None:
         return None
     freq = Counter(_TOKEN_RE.findall(text.lower()))
-    best, best_score = None, -1.0
+    scored = []
     for m in _SENTENCE_RE.finditer(text):
         sentence = m.group().strip()
-        if not sentence:
-            continue
-        toks = _TOKEN_RE.findall(sentence.lower())
-        score = sum(freq[t] for t in toks) / len(toks) if toks else 0.0
-        if score > best_score:
-            best, best_score = sentence, score
-    return best
-
-
-@F.pandas_udf(T.StringType())
-def summary(text: pd.Series) -> pd.Series:
-    """One-sentence extractive summary of each text (null for null or sentence-free text)."""
-    return text.map(lambda t: summarize(t) if isinstance(t, str) else None)
+        if sentence:
+            toks = _TOKEN_RE.findall(sentence.lower())
+            scored.append((-sum(freq[t] for t in toks) / len(toks) if toks else 0.0, len(scored), sentence))
+    best = heapq.nsmallest(max_sentences, scored)
+    return " ".join(sentence for _, _, sentence in sorted(best, key=lambda s: s[1])) if best else None
+
+
+def summary(text: Column, max_sentences: int = 1) -> Column:
+    """Extractive summary of each text (null for null or sentence-free text)."""
+    @F.pandas_udf(T.StringType())
+    def summaries(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: summarize(t, max_sentences) if isinstance(t, str) else None)
+
+    return summaries(text)

@@ -112,18 +112,18 @@ def missing_price_by_supplier(raw: DataFrame) -> DataFrame:
     return g.withColumn("null_price_rate", F.col("null_price") / F.col("review_count"))
 
 
-def approx_distinct_wines_by_country(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per country: exact review count and a HyperLogLog++ count of distinct products.
+def approx_distinct_wines_by_country(raw: DataFrame, bits: int = 14) -> DataFrame:
+    """Per country: exact review count and a HyperLogLog count of distinct products.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps every group well
-    inside a 5% error with a fixed 16K-register sketch per group, whatever the data size.
+    A sketch of 2^14 registers per group, whatever the data size, has a standard error below 1%;
+    small groups are counted exactly.
     """
     from vinlake.operators.star import WINE_NATURAL, normalised, wine_key
 
     n = normalised(raw, WINE_NATURAL)
     return n.groupBy("country").agg(
         F.count(F.lit(1)).alias("review_count"),
-        F.approx_count_distinct(wine_key(), rsd).cast("double").alias("approx_distinct_wines"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(wine_key(), bits)).cast("double").alias("approx_distinct_wines"),
     )
 
 

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinlake.functions.text import tokens
+
 # The solve stops when the residual has shrunk by this factor.
 SOLVE_TOLERANCE = 1e-11
+# Reviews up to this many words count in full when a lexicon is learnt.
+USUAL_WORDS = 40
+# Weights of a learnt lexicon are stretched so that sentiment scores fill their range.
+REACH = 3.0
 
 
 def _assessor_sums(per_supplier: DataFrame, size: int, lam: float, x: np.ndarray | None = None) -> np.ndarray:
@@ -160,3 +168,29 @@ def word_vector_pipeline(dim: int = 32, text_col: str = "description", seed: int
         Word2Vec(inputCol="_words", outputCol="_vec", vectorSize=dim, minCount=1, seed=seed, maxIter=1,
                  windowSize=5, numPartitions=partitions),
     ])
+
+
+def learned_lexicon(reviews: DataFrame, negators: list[str], most_words: int = 2_000) -> DataFrame:
+    """A sentiment lexicon (word, weight, kind) learnt from reviews (description, points).
+
+    Weights are those of a ridge regression of the score on word counts, so a word gets no credit
+    for the company it keeps.  Words right after a negator are left out, as their meaning turns.
+    A text counts less the longer it is beyond ``USUAL_WORDS``, lest a few very long ones decide.
+    The lexicon holds the ``most_words`` most frequent words; without differing scores it is empty.
+    """
+    words, negating = F.col("words"), F.array(*map(F.lit, negators)).cast("array<string>")
+    plain = F.filter(words, lambda word, at: ~F.array_contains(negating, word)
+                     & ~F.coalesce(F.array_contains(negating, F.get(words, at - 1)), F.lit(False)))
+    longer = F.greatest(F.size("words") / USUAL_WORDS, F.lit(1.0))
+    rows = reviews.select("points", tokens("description").alias("words")).select(
+        "points", plain.alias("words"), (1 / (longer * longer)).alias("weight")).where(F.size("words") > 0)
+    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=most_words)
+    spread = rows.agg(F.stddev("points")).first()[0]
+    if not spread:
+        return reviews.sparkSession.createDataFrame([], "word string, weight double, kind string")
+    counter = counts.fit(rows)
+    model = LinearRegression(labelCol="points", weightCol="weight", regParam=0.002, standardization=False,
+                             solver="normal").fit(counter.transform(rows))
+    weights = [(word, float(REACH * w / spread)) for word, w in zip(counter.vocabulary, model.coefficients) if w]
+    return reviews.sparkSession.createDataFrame(
+        [(word, w, "positive" if w > 0 else "negative") for word, w in weights], "word string, weight double, kind string")

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from vinlake.operators import analysis, star
 from vinlake.plans.metrics import review_model, with_position
+from vinlake.plans.silver import ensure_star
+from vinlake.plans.warehouse import Warehouse
 from vinlake.sources.tables import raw_reviews
 
 
-def _model(spark: SparkSession, source_dir: str):
+def _model(spark: SparkSession, source_dir: str, warehouse: str | None):
+    """The metrics model over a warehouse's star schema, or over one derived from the raw rows."""
     raw = raw_reviews(spark, source_dir)
+    if warehouse is not None:
+        wh = Warehouse(spark, warehouse)
+        ensure_star(wh, raw)
+        return review_model(*[wh.read("silver", name) for name in (
+            "fact_wine_review", "dim_wine", "dim_region", "dim_country", "dim_taster")])
     return review_model(
         star.fact_reviews(raw, with_natural=False), star.dim_wine(raw), star.dim_region(raw),
         star.dim_country(raw), star.dim_taster(raw),
@@ -20,16 +28,17 @@ def _model(spark: SparkSession, source_dir: str):
 
 def metric_query_by_name(spark: SparkSession, source_dir: str,
                          dimensions: tuple[str, ...] = ("country_name", "variety"),
-                         metrics: tuple[str, ...] = ("avg_points", "avg_price", "review_count")) -> DataFrame:
+                         metrics: tuple[str, ...] = ("avg_points", "avg_price", "review_count"),
+                         warehouse: str | None = None) -> DataFrame:
     """Answer a metrics request by name (default: score, price and volume by country and variety)."""
-    return _model(spark, source_dir).query(list(dimensions), list(metrics))
+    return _model(spark, source_dir, warehouse).query(list(dimensions), list(metrics))
 
 
 def supplier_leaderboard_min_reviews(spark: SparkSession, source_dir: str, country: str = "Italy",
-                                     min_reviews: int = 30, limit: int = 10) -> DataFrame:
+                                     min_reviews: int = 30, limit: int = 10, warehouse: str | None = None) -> DataFrame:
     """In one country, the best-scoring suppliers among those with enough reviews."""
     order = [F.col("avg_points").desc_nulls_last(), F.col("review_count").desc(), F.col("winery").asc()]
-    top = _model(spark, source_dir).query(
+    top = _model(spark, source_dir, warehouse).query(
         ["winery"], ["review_count", "avg_points"],
         where=(F.col("country_name") == F.lit(country)) & F.col("winery").isNotNull(),
         where_dimensions=["country_name"],

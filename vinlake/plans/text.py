@@ -18,9 +18,9 @@ def description_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.select("id", "source_file", "loaded_at", "description_sentiment")
 
 
-def description_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One-sentence extractive summary of every review description."""
-    df = text.with_summary(raw_reviews(spark, source_dir))
+def description_summary(spark: SparkSession, source_dir: str, max_sentences: int = 1) -> DataFrame:
+    """Extractive summary of every review description, by default one sentence."""
+    df = text.with_summary(raw_reviews(spark, source_dir), max_sentences=max_sentences)
     return df.select("id", "source_file", "loaded_at", "description_summary")
 
 
