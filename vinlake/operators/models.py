@@ -178,12 +178,17 @@ def learned_lexicon(reviews: DataFrame, negators: list[str], most_words: int = 2
     A text counts less the longer it is beyond ``USUAL_WORDS``, lest a few very long ones decide.
     The lexicon holds the ``most_words`` most frequent words; without differing scores it is empty.
     """
-    words, negating = F.col("words"), F.array(*map(F.lit, negators)).cast("array<string>")
-    plain = F.filter(words, lambda word, at: ~F.array_contains(negating, word)
-                     & ~F.coalesce(F.array_contains(negating, F.get(words, at - 1)), F.lit(False)))
-    longer = F.greatest(F.size("words") / USUAL_WORDS, F.lit(1.0))
-    rows = reviews.select("points", tokens("description").alias("words")).select(
-        "points", plain.alias("words"), (1 / (longer * longer)).alias("weight")).where(F.size("words") > 0)
+    negating = F.array(*map(F.lit, negators)).cast("array<string>")
+
+    def without_negated(words):
+        return F.filter(words, lambda word, at: ~F.array_contains(negating, word)
+                        & ~F.coalesce(F.array_contains(negating, F.get(words, at - 1)), F.lit(False)))
+
+    words = tokens("description")
+    longer = F.greatest(F.size(words) / USUAL_WORDS, F.lit(1.0))
+    # As the variable of a function, the words are found once and not again for each of them.
+    rows = reviews.select("points", F.transform(F.array(words), without_negated)[0].alias("words"),
+                          (1 / (longer * longer)).alias("weight")).where(F.size("words") > 0)
     counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=most_words)
     spread = rows.agg(F.stddev("points")).first()[0]
     if not spread:
