@@ -1,6 +1,5 @@
 """Reports published as editions, and the mergeable state behind them."""
 
-import datetime as dt
 from collections import Counter
 
 import pytest

@@ -3,12 +3,15 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.compare import duck
 from vinlake.functions.text import _SENTENCE_RE, _TOKEN_RE, add_sentiment, load_lexicon
 from vinlake.operators import suppliers
 from vinlake.operators.raw import latest_version
-from vinlake.plans.suppliers import learned_sentiment_words, supplier_digest
+from vinlake.plans.suppliers import learned_sentiment_words, named_reviews, repair_supplier_names, supplier_digest
+from vinlake.plans.warehouse import Warehouse
+from vinlake.session import new_run_dir
 from vinlake.sources.tables import raw_reviews, sentiment_words
 
 
@@ -33,6 +36,13 @@ def test_likely_names_equal_all_pairs(spark):
     assert len(want) > 10 and found == want
 
 
+def test_rows_without_a_supplier_stay_out_of_the_names(spark, odd):
+    wh = Warehouse(spark, new_run_dir(spark, "names"))
+    rows = named_reviews(raw_reviews(spark, odd).withColumn("winery", F.when(F.col("id") % 3 > 0, F.col("winery"))))
+    assert repair_supplier_names(wh, rows).where("winery_name IS NULL OR proposed_name IS NULL").count() == 0
+    assert wh.read("gold", "winery_metrics_repaired").where("winery IS NULL").count() > 0
+
+
 def test_digests_equal_a_plain_greedy_choice(spark, odd):
     columns, _ = duck("SELECT * FROM wine_reviews LIMIT 0", odd)
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["loaded_at", "source_file", *columns])

@@ -60,7 +60,7 @@ def change_feed(raw: DataFrame, offset: dt.datetime, upto: dt.datetime | None =
 def plain_name(spellings: pd.Series) -> pd.Series:
     """A name without the differences that do not matter: composed Unicode (which Spark has no
     function for), single spaces, lower case."""
-    return spellings.map(lambda s: " ".join(unicodedata.normalize("NFC", s).split()).lower())
+    return spellings.map(lambda s: " ".join(unicodedata.normalize("NFC", s).split()).lower(), na_action="ignore")
 
 
 def name_variants(raw: DataFrame, fields: list[str]) -> DataFrame:
