@@ -216,3 +216,28 @@ def price_outliers(raw: DataFrame, spread: float = 1.5) -> DataFrame:
     return rows.join(usual, "variety", "left").where(
         (F.col("price") <= 0) | (F.col("price") < F.round("usual_low", 6)) | (F.col("price") > F.round("usual_high", 6))
     ).select("id", "title", "variety", "winery", "source_file", "price", "usual_low", "usual_high")
+
+
+def vintage_year(title: str = "title", winery: str = "winery") -> Column:
+    """The first year from 1900 to 2099 in a title, as a run of exactly four digits; null if there is none.
+
+    A supplier's name at the start of the title is skipped, as it may hold a year itself.
+    """
+    name = F.coalesce(F.trim(winery), F.lit(""))
+    rest = F.when(F.startswith(title, name), F.substring(title, F.length(name) + 1, F.length(title))).otherwise(F.col(title))
+    return F.nullif(F.regexp_extract(rest, "(?<![0-9])(19|20)[0-9]{2}(?![0-9])", 0), F.lit("")).cast("int")
+
+
+def vintage_scores(reviews: DataFrame) -> DataFrame:
+    """Average score of each vintage beside the usual one of its province and variety.
+
+    Reviews are added up per vintage first; what is usual follows from these sums.
+    """
+    wine = ["country", "province", "variety"]
+    by_vintage = (reviews.where(F.col("points").between(80, 100)).withColumn("vintage", vintage_year())
+                  .where("vintage IS NOT NULL").groupBy(*wine, "vintage")
+                  .agg(F.count(F.lit(1)).alias("review_count"), F.sum("points").alias("points")))
+    all_vintages = Window.partitionBy(*wine)
+    return by_vintage.select(
+        *wine, "vintage", "review_count", (F.col("points") / F.col("review_count")).alias("avg_points"),
+        (F.sum("points").over(all_vintages) / F.sum("review_count").over(all_vintages)).alias("usual_points"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinlake.operators import analysis, star
+from vinlake.operators.raw import latest_version
 from vinlake.plans.metrics import review_model, with_position
 from vinlake.plans.silver import ensure_star
 from vinlake.plans.warehouse import Warehouse
@@ -102,6 +103,11 @@ def price_outliers_by_variety(spark: SparkSession, source_dir: str) -> DataFrame
     return analysis.price_outliers(raw_reviews(spark, source_dir))
 
 
+def vintage_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vintages of each province and variety with their average score and the usual one."""
+    return analysis.vintage_scores(latest_version(raw_reviews(spark, source_dir), count_as=None))
+
+
 def taster_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products scored by two or more assessors, with how far apart their scores are."""
     return analysis.taster_disagreement(raw_reviews(spark, source_dir))
@@ -213,3 +219,19 @@ SELECT id, title, variety, winery, source_file, price, usual_low, usual_high
 FROM c LEFT JOIN u USING (variety)
 WHERE price <= 0 OR price < round(usual_low, 6) OR price > round(usual_high, 6)
 """
+
+VINTAGE_CHART_SQL = """
+WITH c AS (SELECT * FROM wine_reviews QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, source_file DESC,
+  country DESC NULLS LAST, description DESC NULLS LAST, designation DESC NULLS LAST, points DESC NULLS LAST,
+  price DESC NULLS LAST, province DESC NULLS LAST, region_1 DESC NULLS LAST, region_2 DESC NULLS LAST,
+  taster_name DESC NULLS LAST, taster_twitter_handle DESC NULLS LAST, title DESC NULLS LAST, variety DESC NULLS LAST,
+  winery DESC NULLS LAST) = 1),
+t AS (SELECT *, CASE WHEN starts_with(title, trim(winery)) THEN substr(title, length(trim(winery)) + 1) ELSE title END AS rest
+      FROM c WHERE points BETWEEN 80 AND 100),
+v AS (SELECT *, TRY_CAST(regexp_extract(rest, '(^|[^0-9])((19|20)[0-9][0-9])([^0-9]|$)', 2) AS INTEGER) AS vintage FROM t)
+SELECT DISTINCT country, province, variety, vintage,
+       count(*) OVER (PARTITION BY country, province, variety, vintage) AS review_count,
+       avg(points) OVER (PARTITION BY country, province, variety, vintage) AS avg_points,
+       avg(points) OVER (PARTITION BY country, province, variety) AS usual_points
+FROM v WHERE vintage IS NOT NULL
+"""
