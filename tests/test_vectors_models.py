@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from vinlake.operators import vector_cells
+from vinlake.operators.vectors import ranked_matches, similar, usable_probes
 from vinlake.plans import models, vectors
+from vinlake.session import new_run_dir
 
 
 def test_vector_validation_and_orphans_match_sql(spark, sf):
@@ -47,6 +50,30 @@ def test_vector_search_matches_brute_force(spark, sf, odd, which):
     assert got == _brute_vector_search(d)
 
 
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_vector_index_finds_the_same_rows(spark, sf, odd, which):
+    d = sf if which == "sf" else odd
+    wh = new_run_dir(spark, "vectors")
+    for _ in range(2):  # builds the index, then uses it
+        found = vectors.indexed_vector_search(spark, d, warehouse=wh).collect()
+        assert sorted((r.probe_id, r.rank, r.id, round(r.cosine, 9)) for r in found) == _brute_vector_search(d)
+
+
+def test_vector_index_rules_out_far_vectors(spark):
+    rng = np.random.default_rng(5)
+    # Made-up vectors around 20 directions.
+    around = rng.normal(size=(20, 32))
+    rows = [(i, (around[i % 20] + rng.normal(size=32) * 0.2).tolist(), None, None) for i in range(2000)]
+    cands = spark.createDataFrame(rows, "id long, embedding array<double>, country string, price long")
+    probes = cands.where("id < 40").select(F.col("id").alias("probe_id"), "embedding", "country",
+                                           F.col("price").alias("max_price"), F.lit(3).alias("result_limit"))
+    centres = vector_cells.fit_centres(cands)
+    found = vector_cells.search_cells(spark, probes, vector_cells.in_cells(cands, centres), centres)
+    key = lambda df: sorted((r.probe_id, r.rank, r.id) for r in df.collect())
+    assert key(ranked_matches(found.where("id IS NOT NULL"), usable_probes(probes))) == key(similar(spark, probes, cands))
+    assert found.agg(F.sum("compared")).first()[0] < 0.3 * 40 * 2000
+
+
 def test_adjusted_scores_match_dense_solve(spark, sf):
     got = {r.winery: r for r in models.taster_adjusted_winery_scores(spark, sf).collect()}
     _, rows = duck("""SELECT winery, taster_name, points FROM (

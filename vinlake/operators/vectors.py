@@ -25,6 +25,7 @@ PROBES_PER_PASS = 50_000
 # Probes scored together in one matrix product inside a task.
 PROBE_BLOCK = 256
 DEFAULT_LIMIT = 5
+MATCH_SCHEMA = "probe_id long, id long, cosine double"
 
 
 def invalid_vectors(vectors: DataFrame, dim: int = EXPECTED_DIM) -> DataFrame:
@@ -49,83 +50,80 @@ def candidates(vectors: DataFrame, raw: DataFrame) -> DataFrame:
     return usable.join(attrs.select("id", "country", "price"), "id")
 
 
-def _round6(x: np.ndarray) -> np.ndarray:
-    return np.round(x, 6)
+class BestMatches:
+    """The best matches of each probe among the vectors seen so far, at most ``limit`` for each.
 
+    Matches are ordered by cosine rounded to six decimals, then by id.  Where a probe is known to have
+    enough matches of a certain cosine, that is its ``floor``: lesser ones are left out at once.
+    """
 
-def _local_topk(probes: dict, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Score candidate batches against the probes; emit a per-probe top-k per task.
+    def __init__(self, probes: dict, floor: np.ndarray | None = None):
+        self.probes = probes
+        self.countries = pd.Index(pd.unique(probes["country"])).drop([None], errors="ignore")
+        self.wanted_country = self.countries.get_indexer(probes["country"])
+        self.floor = np.full(len(probes["limit"]), -np.inf) if floor is None else floor
+        self.best = pd.DataFrame({"probe": np.empty(0, np.int64), "id": np.empty(0, np.int64), "cosine": np.empty(0)})
+
+    def add(self, rows: pd.DataFrame, which: np.ndarray) -> None:
+        """Compare ``rows`` with the probes ``which``, all of one vector length."""
+        vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        country = self.countries.get_indexer(rows["country"])[:, None]
+        price = rows["price"].to_numpy(dtype="float64", na_value=np.nan)[:, None]
+        for start in range(0, which.size, PROBE_BLOCK):
+            block = which[start:start + PROBE_BLOCK]
+            wanted = np.stack([self.probes["vec"][i] for i in block])
+            cosine = vectors @ (wanted / np.linalg.norm(wanted, axis=1, keepdims=True)).T
+            most = self.probes["max_price"][block]
+            fits = ((cosine >= self.floor[block])
+                    & ((self.wanted_country[block] < 0) | (country == self.wanted_country[block]))
+                    & (np.isnan(most) | (price <= most)))  # a missing price fails
+            row, probe = np.nonzero(fits)
+            if row.size:
+                self._keep(pd.DataFrame({"probe": block[probe], "id": rows["id"].to_numpy()[row],
+                                         "cosine": cosine[row, probe]}))
+
+    def _keep(self, found: pd.DataFrame) -> None:
+        both = pd.concat([self.best, found], ignore_index=True)
+        both = both.iloc[np.lexsort((both["id"], -both["cosine"].round(6), both["probe"]))]
+        place = both.groupby("probe").cumcount().to_numpy() + 1
+        limit = self.probes["limit"][both["probe"]]
+        last = both[place == limit]
+        self.floor[last["probe"]] = np.maximum(self.floor[last["probe"]], last["cosine"] - 1e-6)
+        self.best = both[place <= limit]
+
+    def rows(self) -> pd.DataFrame:
+        return pd.DataFrame({"probe_id": self.probes["probe_id"][self.best["probe"]], "id": self.best["id"].to_numpy(),
+                             "cosine": self.best["cosine"].to_numpy()})
 
-    Ties and values within 1e-6 of the k-th score are kept as well, so the exact final
-    ordering (done in Spark) can never miss a row.
-    """
-    pid, pvec, pdim = probes["probe_id"], probes["vec"], probes["dim"]
-    pcountry, pmax, plim = probes["country"], probes["max_price"], probes["limit"]
-    best: dict[int, pd.DataFrame] = {}
+
+def _local_topk(probes: dict, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare a task's candidates with all probes of their vector length."""
+    matches = BestMatches(probes)
     for pdf in batches:
-        if pdf.empty:
-            continue
-        lengths = pdf["embedding"].map(len).to_numpy()
-        for d in np.unique(pdim):
-            rows = np.nonzero(lengths == d)[0]
-            if rows.size == 0:
-                continue
-            mat = np.stack(pdf["embedding"].to_numpy()[rows]).astype(np.float64)
-            norms = np.linalg.norm(mat, axis=1)
-            ids = pdf["id"].to_numpy()[rows]
-            country = pdf["country"].to_numpy()[rows]
-            price = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)[rows]
-            probe_rows = np.nonzero(pdim == d)[0]
-            for start in range(0, probe_rows.size, PROBE_BLOCK):
-                block = probe_rows[start:start + PROBE_BLOCK]
-                pv = np.stack([pvec[i] for i in block])
-                cos = (mat @ pv.T) / np.outer(norms, np.linalg.norm(pv, axis=1))
-                for j, pi in enumerate(block):
-                    keep = np.ones(rows.size, dtype=bool)
-                    if pcountry[pi] is not None:
-                        keep &= country == pcountry[pi]
-                    if not np.isnan(pmax[pi]):
-                        keep &= price <= pmax[pi]  # NaN (no price) fails
-                    if not keep.any():
-                        continue
-                    part = pd.DataFrame({"probe_id": pid[pi], "id": ids[keep], "cosine": cos[keep, j]})
-                    prev = best.get(pi)
-                    merged = part if prev is None else pd.concat([prev, part], ignore_index=True)
-                    best[pi] = _trim(merged, int(plim[pi]))
-    for frame in best.values():
-        yield frame.astype({"probe_id": "int64", "id": "int64", "cosine": "float64"})
-
-
-def _trim(frame: pd.DataFrame, k: int) -> pd.DataFrame:
-    if len(frame) <= k:
-        return frame
-    key = _round6(frame["cosine"].to_numpy())
-    order = np.lexsort((frame["id"].to_numpy(), -key))
-    kth = key[order[k - 1]]
-    return frame.iloc[order[key[order] >= kth - 1e-6]]
+        for length, rows in pdf.groupby(pdf["embedding"].map(len)):
+            which = np.nonzero(probes["dim"] == length)[0]
+            if which.size:
+                matches.add(rows, which)
+    yield matches.rows()
 
 
-def similar(spark: SparkSession, probes: DataFrame, cands: DataFrame) -> DataFrame:
-    """Per probe: the closest candidates by cosine, best first, ``result_limit`` rows.
-
-    Probes carry ``probe_id, embedding, country, max_price, result_limit``; candidates
-    carry ``id, embedding, country, price``.  A probe only sees candidates of its own
-    vector length, its country (when given) and price at most ``max_price`` (when given).
-    """
-    probes = probes.select(
+def usable_probes(probes: DataFrame) -> DataFrame:
+    """Probes with a vector that is not all zero, and how many matches each wants."""
+    return probes.select(
         "probe_id", "embedding", "country", "max_price",
         F.coalesce(F.col("result_limit"), F.lit(DEFAULT_LIMIT)).alias("result_limit"),
     ).where(F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0))
-    total = probes.count()
-    n_chunks = max(1, math.ceil(total / PROBES_PER_PASS))
-    parts = []
+
+
+def probe_chunks(probes: DataFrame, most: int = PROBES_PER_PASS) -> Iterator[dict]:
+    """Usable probes as arrays, about ``most`` at a time."""
+    n_chunks = max(1, math.ceil(probes.count() / most))
     for c in range(n_chunks):
-        chunk = probes if n_chunks == 1 else probes.where(
-            F.pmod(F.xxhash64("probe_id"), F.lit(n_chunks)) == c)
-        chunk = chunk.toPandas()
+        chunk = probes.where(F.pmod(F.xxhash64("probe_id"), F.lit(n_chunks)) == c).toPandas()
         if chunk.empty:
             continue
-        payload = {
+        yield {
             "probe_id": chunk["probe_id"].to_numpy(dtype="int64"),
             "vec": [np.asarray(v, dtype=np.float64) for v in chunk["embedding"]],
             "dim": chunk["embedding"].map(len).to_numpy(),
@@ -133,15 +131,25 @@ def similar(spark: SparkSession, probes: DataFrame, cands: DataFrame) -> DataFra
             "max_price": chunk["max_price"].to_numpy(dtype="float64", na_value=np.nan),
             "limit": chunk["result_limit"].to_numpy(dtype="int64"),
         }
-        bc = spark.sparkContext.broadcast(payload)
-        parts.append(cands.mapInPandas(lambda it, bc=bc: _local_topk(bc.value, it),
-                                       "probe_id long, id long, cosine double"))
-    if not parts:
-        return spark.createDataFrame([], "probe_id long, rank int, id long, cosine double")
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
-    limits = probes.select("probe_id", "result_limit")
+
+
+def ranked_matches(local: DataFrame, probes: DataFrame) -> DataFrame:
+    """The best of all tasks' matches, ``result_limit`` for each probe."""
     w = Window.partitionBy("probe_id").orderBy(F.round("cosine", 6).desc(), F.col("id").asc())
-    ranked = local.withColumn("rank", F.row_number().over(w)).join(limits, "probe_id")
+    ranked = local.withColumn("rank", F.row_number().over(w)).join(probes.select("probe_id", "result_limit"), "probe_id")
     return ranked.where(F.col("rank") <= F.col("result_limit")).select("probe_id", "rank", "id", "cosine")
+
+
+def similar(spark: SparkSession, probes: DataFrame, cands: DataFrame) -> DataFrame:
+    """Per probe: the closest candidates by cosine, best first, ``result_limit`` rows.
+
+    Probes carry ``probe_id, embedding, country, max_price, result_limit``; candidates
+    carry ``id, embedding, country, price``.  A probe only sees candidates of its own
+    vector length, its country (when given) and price at most ``max_price`` (when given).
+    """
+    probes = usable_probes(probes)
+    local = spark.createDataFrame([], MATCH_SCHEMA)
+    for chunk in probe_chunks(probes):
+        sent = spark.sparkContext.broadcast(chunk)
+        local = local.unionByName(cands.mapInPandas(lambda it, sent=sent: _local_topk(sent.value, it), MATCH_SCHEMA))
+    return ranked_matches(local, probes)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vinlake.operators import vector_cells
 from vinlake.operators import vectors as v
+from vinlake.plans.warehouse import Warehouse
 from vinlake.sources.tables import raw_reviews, read_table
 
 
@@ -24,6 +28,32 @@ def vector_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return v.similar(spark, read_table(spark, source_dir, "vector_probes"), cands)
 
 
+def build_vector_index(wh: Warehouse, cands: DataFrame) -> None:
+    """Store candidates in cells, then the centres; an index counts once its centres are stored."""
+    centres = vector_cells.fit_centres(cands)
+    wh.replace(vector_cells.in_cells(cands, centres), "silver", "vector_cells")
+    rows = [(i, c.tolist()) for i, c in enumerate(centres)]
+    wh.replace(wh.spark.createDataFrame(rows, "cell int, centre array<double>"), "silver", "vector_centres")
+
+
+def indexed_vector_search(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The rows of :func:`vector_search` from a stored index, with the share of vectors compared per probe.
+
+    The index is built if the warehouse has none.
+    """
+    wh = Warehouse(spark, warehouse)
+    if not wh.exists("silver", "vector_centres"):
+        reviews = raw_reviews(spark, source_dir)
+        build_vector_index(wh, wh.replace(v.candidates(read_table(spark, source_dir, "review_vectors"), reviews),
+                                          "state", "vector_candidates"))
+    cells = wh.read("silver", "vector_cells")
+    centres = np.array([r["centre"] for r in wh.read("silver", "vector_centres").orderBy("cell").collect()])
+    probes = read_table(spark, source_dir, "vector_probes")
+    found = wh.replace(vector_cells.search_cells(spark, probes, cells, centres), "state", "vector_matches")
+    share = found.groupBy("probe_id").agg((F.sum("compared") / F.lit(max(cells.count(), 1))).alias("share_compared"))
+    return v.ranked_matches(found.where("id IS NOT NULL"), v.usable_probes(probes)).join(share, "probe_id")
+
+
 VECTOR_VALIDATION_SQL = """
 SELECT id, embedded_at,
   CASE WHEN embedding IS NULL THEN 'null' WHEN len(embedding) <> 32 THEN 'wrong_length' ELSE 'zero' END AS reason
