@@ -1,6 +1,7 @@
 """URL verdicts, web archives and packed conversations."""
 
 import base64
+import datetime as dt
 import hashlib
 import re
 
@@ -81,8 +82,24 @@ def test_archives_read_back(spark):
     assert warc.write_archives(pages_of(spark, []), new_run_dir(spark, "archives")).count() == 0
 
 
+def test_records_are_dated_and_have_their_own_ids(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "x"), (1, "http://a/", "y"), (2, "http://b/", "x"), (None, None, "z")],
+                                  "page_id long, url string, html string")
+    folder = new_run_dir(spark, "archives")
+    fetched_at = dt.datetime(2027, 1, 2, 3, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    index = warc.write_archives(pages.coalesce(1), folder, fetched_at)
+    files, path = warc.open_folder(folder)
+    [bundle] = {r["bundle"] for r in index.collect()}
+    data = files.open_input_file(f"{path}/{bundle}").read()
+    text = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read().decode()
+    ids, refers_to = re.findall("WARC-Record-ID: (.*)\r", text), re.findall("WARC-Refers-To: (.*)\r", text)
+    assert len(set(ids)) == 4 and len(refers_to) == 1 and refers_to[0] in ids
+    assert text.count("WARC-Date: 2027-01-02T02:00:00Z\r") == 4
+    assert {r["page_id"] for r in warc.read_archives(index, folder).collect()} == {None, 1, 2}
+
+
 def test_a_damaged_record_is_noticed():
-    data = warc.record(1, "http://a/", b"payload", None).replace(b"payload", b"pAyload")
+    data = warc.record(1, "http://a/", b"payload", None, "2027-01-01T00:00:00Z").replace(b"payload", b"pAyload")
     with pytest.raises(ValueError, match="damaged"):
         warc.parse_record(data)
 

@@ -7,13 +7,15 @@ place in the file and its place within the unpacked frame.
 
 Pages with the same payload (whole html in UTF-8, null as empty) are stored once: the smallest
 page_id is the response, others are revisit records that refer to it.  Rows repeating that
-page_id with the same payload are responses too.  Bundles get unique names, and only those of
+page_id with the same payload are responses too.  A record's id is made of page_id and payload
+digest, so only such repeated rows share one.  Bundles get unique names, and only those of
 finished tasks enter the index, so retried tasks do no harm.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import struct
 import uuid
@@ -56,21 +58,23 @@ def one_line(text: str) -> str:
     return "".join(c if c > " " else f"%{ord(c):02X}" for c in text)
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit of an earlier one."""
     response = refers_to is None
+    digest = digest_of(payload)
     block = HTTP_HEAD + payload if response else HTTP_HEAD
     head = {
         "WARC-Type": "response" if response else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}:{digest}>",
+        "WARC-Date": date,
         "WARC-Target-URI": one_line(url or ""),
-        "WARC-Payload-Digest": f"sha1:{digest_of(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "X-Payload-Length": str(len(payload)),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
     }
     if not response:
-        head["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
+        head["WARC-Refers-To"] = f"<urn:page:{refers_to}:{digest}>"
         head["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
     return b"WARC/1.1\r\n" + lines.encode("utf-8", "surrogatepass") + b"\r\n" + block + b"\r\n\r\n"
@@ -80,7 +84,7 @@ def parse_record(data: bytes) -> tuple:
     """The row of ``RECORDS`` behind one record; a response's digest is checked."""
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    number = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
+    number = lambda name: int(n) if (n := fields.get(name, "::").split(":")[2]) else None
     digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"])
     if fields["WARC-Type"] == "response":
         payload = block[len(HTTP_HEAD):int(fields["Content-Length"])]
@@ -141,8 +145,12 @@ RECORDS_ARROW = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()
                            ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write all pages (page_id, url, html) under ``folder``; returns the index of records."""
+def write_archives(pages: DataFrame, folder: str, fetched_at: dt.datetime | None = None) -> DataFrame:
+    """Write all pages (page_id, url, html) under ``folder``; returns the index of records.
+
+    Records are dated ``fetched_at``, a time with its zone, or with the start of this call.
+    """
+    date = (fetched_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     digest = F.sha2(F.coalesce("html", F.lit("")), 256)
     ids = pages.select("page_id", digest.alias("digest"))
     first = ids.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
@@ -162,7 +170,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for i, (page_id, url, refers_to) in enumerate(zip(*(
                     batch.column(c).to_pylist() for c in ("page_id", "url", "refers_to")))):
                 bundle = bundle or BundleWriter(folder)
-                entries += bundle.add(page_id, record(page_id, url, html[i].as_py() or b"", refers_to))
+                entries += bundle.add(page_id, record(page_id, url, html[i].as_py() or b"", refers_to, date))
                 if bundle.written >= BUNDLE_BYTES:
                     entries += bundle.close()
                     bundle = None
