@@ -31,8 +31,12 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop the rows whose key is in the only column of ``rows``, and the keys."""
-    return docs.join(rows.toDF(ROW), ROW, "left_anti").drop(ROW)
+    """Drop the rows whose key is in the only column of ``rows``, and the keys.
+
+    The keys are stored first: once their size is known, Spark sends a short list to the
+    documents instead of sorting all texts by key.
+    """
+    return docs.join(stored(rows.toDF(ROW), "dropped-rows"), ROW, "left_anti").drop(ROW)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import xxhash
 import numpy as np
+from pyspark.sql import functions as F
 
 from vinlake.llm import exact_dedup, near_dedup
 from vinlake.llm.components import components
@@ -41,6 +42,14 @@ def test_one_text_holding_most_rows_is_named_alike_in_every_task(spark):
     assert max(r["group_size"] for r in found) == 600
 
 
+def test_only_digests_of_blocks_are_sorted(spark):
+    text = "x" * (3 * exact_dedup.BLOCK_BYTES) + "y"
+    docs = docs_of(spark, [(1, text), (2, "short")]).withColumn("row_id", F.col("doc_id"))
+    blocks = docs.select("row_id", "doc_id", "text").mapInArrow(exact_dedup.cut_blocks, exact_dedup.BLOCKS).collect()
+    assert sorted((b["doc_id"], b["place"], len(b["key"])) for b in blocks) == [(1, i, 32) for i in range(4)] + [(2, 0, 32)]
+    assert len({bytes(b["key"]) for b in blocks}) == 3
+
+
 def test_exact_duplicates_of_odd_tables(spark):
     assert exact_dedup.exact_duplicates(docs_of(spark, [])).count() == 0
     rows = exact_dedup.exact_duplicates(docs_of(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "b")])).collect()

@@ -1,13 +1,14 @@
 """Exact duplicates by deterministic block naming.
 
-Every text (lower-cased A-Z, UTF-8) is cut into fixed-size blocks.  All blocks of the corpus
-are sorted and each distinct block gets its rank as an integer name.  Adjacent names are then
+Every text (lower-cased A-Z, UTF-8) is cut into fixed-size blocks, of which only the SHA-256
+digests leave their task.  All digests are sorted and each distinct one gets its rank as an
+integer name.  Adjacent names are then
 paired and the pairs named the same way, until one name per text remains.  Texts with as many
 blocks and the same last name are equal.
 
-Names come from one range sort by the keys' SHA-256 digest, content and row, so a block shared
-by a third of all texts is spread over many tasks.  The digests keep what the driver sees of the
-keys small: samples to place the ranges, and two per task to settle the numbering.
+Names come from one range sort by the keys' digest and row, so a block shared by a third of all
+texts is spread over many tasks.  The sort moves a few dozen bytes per block, however long the
+texts are.
 """
 
 from __future__ import annotations
@@ -23,15 +24,15 @@ from vinlake.llm.storage import stored
 from vinlake.sources.tables import read_table
 
 BLOCK_BYTES = 4096
+ROWS_AT_ONCE = 50_000
 
 BLOCKS = "row_id long, doc_id long, n_blocks long, place long, key binary, text_sha256 string"
 
 
 def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block; the first carries the digest of the whole text."""
+    """One row per block with its digest as ``key``; the first carries the digest of the whole text."""
     for batch in batches:
         rows: list[tuple] = []
-        size = 0
         texts = batch.column("text").cast(pa.binary())
         for i, (row, doc) in enumerate(zip(batch.column("row_id").to_pylist(),
                                            batch.column("doc_id").to_pylist())):
@@ -39,12 +40,11 @@ def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = max(1, -(-len(data) // BLOCK_BYTES))
             digest = hashlib.sha256(data).hexdigest()
             for k in range(n):
-                rows.append((row, doc, n, k, data[k * BLOCK_BYTES:(k + 1) * BLOCK_BYTES],
-                             digest if k == 0 else None))
-                size += BLOCK_BYTES
-                if size > 16 << 20:
+                block = data[k * BLOCK_BYTES:(k + 1) * BLOCK_BYTES]
+                rows.append((row, doc, n, k, hashlib.sha256(block).digest(), digest if k == 0 else None))
+                if len(rows) == ROWS_AT_ONCE:
                     yield to_batch(rows)
-                    rows, size = [], 0
+                    rows = []
         if rows:
             yield to_batch(rows)
 
@@ -107,7 +107,8 @@ def named(rows: DataFrame, purpose: str) -> DataFrame:
 
 def named_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of rows with row_id, doc_id and text: (row_id, doc_id, n_blocks, name) and (row_id, text_sha256)."""
-    rows = documents.select("row_id", "doc_id", "text").mapInArrow(cut_blocks, BLOCKS)
+    # Placing the ranges of a sort reads its input once more; that is to be the digests, not the texts.
+    rows = stored(documents.select("row_id", "doc_id", "text").mapInArrow(cut_blocks, BLOCKS), "block-digests")
     names = named(rows, "block-names")
     digests = names.where("place = 0").select("row_id", "text_sha256")
     level = names.drop("text_sha256").withColumn("left", F.col("n_blocks"))
