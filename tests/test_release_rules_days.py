@@ -112,3 +112,16 @@ def test_vintage_years(spark):
              ("Port 1850 2001", "", 2001), ("Old 2100", "Older", None), (None, "x", None)]
     rows = spark.createDataFrame(cases, "title string, winery string, want int")
     assert rows.where(~vintage_year().eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_rule_breaks_broadcast_nothing_but_the_rules(spark, capsys):
+    rows = spark.createDataFrame([(i, f"a{i // 100}", "odd" if i == 7 else f"b{i // 100}") for i in range(1000)],
+                                 "id long, a string, b string")
+    pairs = rules.both_ways(rules.value_pairs(rows, ["a", "b"]))
+    usual = rules.usual_values(pairs)
+    breaks = rules.rule_breaks(rows, pairs, usual, rules.column_rules(usual, 0.98))
+    assert [(r["id"], r["value_b"], r["usual_value"]) for r in breaks.where("column_a = 'a'").collect()] == [(7, "odd", "b0")]
+    capsys.readouterr()
+    breaks.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastExchange") == 1 and plan.count("SortMergeJoin") == 2

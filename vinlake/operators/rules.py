@@ -55,13 +55,15 @@ def rule_breaks(rows: DataFrame, pairs: DataFrame, usual: DataFrame, rules: Data
     """One row per row of ``rows`` and rule it breaks, with the value that is usual.
 
     The value pairs that break a rule are found among the counted pairs and are then looked up in
-    the rows; they are few, as a rule holds for nearly all rows.
+    the rows; they are few, as a rule holds for nearly all rows.  Files of such repetitive values
+    are far smaller than their rows in memory, so both joins sort and broadcast nothing but the rules.
     """
     found = [(r["column_a"], r["column_b"]) for r in rules.collect()]  # at most one per pair of columns
-    odd = (pairs.join(usual.drop("row_count"), ["column_a", "column_b", "value_a"])
+    strengths = F.broadcast(rules.select("column_a", "column_b", "strength"))
+    odd = (pairs.join(strengths, ["column_a", "column_b"])
+           .join(usual.drop("row_count").hint("merge"), ["column_a", "column_b", "value_a"])
            .where("value_b <> usual_value")
-           .join(rules.select("column_a", "column_b", "strength"), ["column_a", "column_b"])
            .select(*PAIR, "usual_value", "strength"))
     if not found:
         return rows.sparkSession.createDataFrame([], BREAKS_SCHEMA)
-    return rows.select("id", F.inline(_pairs(found))).join(odd, PAIR).select("id", *PAIR, "usual_value", "strength")
+    return rows.select("id", F.inline(_pairs(found))).join(odd.hint("merge"), PAIR).select("id", *PAIR, "usual_value", "strength")
