@@ -241,3 +241,16 @@ def test_summaries_of_several_sentences():
     assert summarize(text, 2) == "Red plum. Plum and red cherry."
     assert summarize(text, 9) == text
     assert summarize(" ", 2) is None and summarize(None, 2) is None
+
+
+def test_postings_are_counted_within_rows_of_bounded_parts(spark, capsys, monkeypatch):
+    docs = spark.createDataFrame([(1, "Red wine, red RED oak"), (2, "oak"), (3, ""), (4, "a b c")], "id long, description string")
+    post = s.postings(docs)
+    assert {tuple(r) for r in post.collect()} == {("red", 1, 3, 5), ("wine", 1, 1, 5), ("oak", 1, 1, 5), ("oak", 2, 1, 1),
+                                                  ("a", 4, 1, 3), ("b", 4, 1, 3), ("c", 4, 1, 3)}
+    capsys.readouterr()
+    post.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    monkeypatch.setattr(s, "DOCS_PER_PART", 2)
+    assert s.in_small_parts(docs).rdd.getNumPartitions() == 3

@@ -47,7 +47,7 @@ def write_index(wh: Warehouse, raw: DataFrame) -> SearchIndex:
     """
     record_withdrawn(wh, raw)
     docs = wh.replace(s.documents(raw), "gold", "search_documents")
-    post = wh.replace(s.postings(docs).sortWithinPartitions("term"), "gold", "search_postings")
+    post = wh.replace(s.postings(s.in_small_parts(docs)).sortWithinPartitions("term"), "gold", "search_postings")
     wh.replace(s.term_frequencies(post), "gold", "search_terms")
     wh.replace(s.corpus_table(docs), "gold", "search_corpus")
     return SearchIndex(wh)
