@@ -36,8 +36,7 @@ def index_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
     wh.replace_partitions(versions.withColumn("batch_id", b), "gold", DOC_LOG, ["batch_id"])
     written = wh.read("gold", DOC_LOG).where(F.col("batch_id") == batch_id)
     docs = written.where(F.col("description").isNotNull())
-    post = s.postings(docs.select("id", "description")).join(docs.select("id", *VERSION), "id")
-    wh.replace_partitions(post.withColumn("batch_id", b), "gold", POSTING_LOG, ["batch_id"])
+    wh.replace_partitions(s.postings(docs, *VERSION).withColumn("batch_id", b), "gold", POSTING_LOG, ["batch_id"])
 
 
 def record_withdrawn(wh: Warehouse, raw: DataFrame) -> None:
@@ -65,12 +64,20 @@ def current_documents(wh: Warehouse) -> DataFrame:
 
 
 def current_postings(wh: Warehouse) -> DataFrame:
-    """Postings of the current document versions only; rows that arrived twice count once."""
+    """Postings of the current document versions only; rows that arrived twice count once.
+
+    No version is later than the current one, so postings are compared with it rather than looked
+    up by it: dealt by id alone, they need not be dealt again to find repeated ones.
+    """
     keys = current_documents(wh).select("id", *VERSION)
     columns = ["term", "id", "tf", "doc_length"]
     parts = []
     if wh.exists("gold", POSTING_LOG):
-        parts.append(wh.read("gold", POSTING_LOG).join(keys, ["id", *VERSION], "left_semi").select(*columns))
+        time, file = VERSION
+        p, k = wh.read("gold", POSTING_LOG).alias("p"), keys.alias("k")
+        current = (F.col(f"p.{time}") > F.col(f"k.{time}")) | (
+            (F.col(f"p.{time}") == F.col(f"k.{time}")) & (F.col(f"p.{file}") >= F.col(f"k.{file}")))
+        parts.append(p.join(k, (F.col("p.id") == F.col("k.id")) & current, "left_semi").select(*columns))
     if wh.exists("gold", "search_documents"):
         kept = wh.read("gold", "search_documents").join(keys, ["id", *VERSION], "left_semi").select("id")
         parts.append(wh.read("gold", "search_postings").join(kept, "id", "left_semi").select(*columns))
