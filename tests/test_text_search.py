@@ -256,3 +256,29 @@ def test_postings_are_counted_within_rows_of_bounded_parts(spark, capsys, monkey
     assert "Aggregate" not in plan and "Exchange" not in plan
     monkeypatch.setattr(s, "DOCS_PER_PART", 2)
     assert s.in_small_parts(docs).rdd.getNumPartitions() == 3
+
+
+def test_parts_hand_on_only_the_best_documents_of_each_request(spark, monkeypatch):
+    from vinlake.operators import ranking
+    from vinlake.operators import search as s
+
+    # Made-up reviews: all match, and many are alike, so that ids decide.
+    rows = [(i, ["oak wine", "wine", "oak"][i % 3], "AÉZ"[i % 3], None, "Red", "W", 80 + i % 10, None if i % 4 == 0 else i)
+            for i in range(60)]
+    docs = s.with_length(spark.createDataFrame(
+        rows, "id long, description string, country string, province string, variety string, winery string, points long, price long"))
+    conditions = {1: '{}', 2: '{"@lte": {"PRICE": "NaN"}}', 3: '{"@and": [{"@gte": {"COUNTRY": "B"}}, {"@gte": {"POINTS": 85}}]}',
+                  4: '{"@eq": {"PRICE": "cheap"}}', 5: '{"@lte": {"PROVINCE": "x"}}', 6: '{"@eq": {"PRICE": 7.0}}'}
+    parsed = s.parse_requests(spark.createDataFrame(
+        [(i, f'{{"query": "oak wine", "filter": {c}, "limit": 3}}') for i, c in conditions.items()] + [(7, '{"query": "oak", "limit": 0}')],
+        "request_id long, request string"))
+    monkeypatch.setattr(ranking, "DOCS_PER_PART", 15)
+    monkeypatch.setattr(ranking, "REQUESTS_PER_PASS", 3)
+    handed_on = []
+    answers = s.answers
+    monkeypatch.setattr(s, "answers", lambda parsed, matches: handed_on.append(matches.count()) or answers(parsed, matches))
+    found = {}
+    for r in s.request_hits(parsed, docs, s.postings(docs)).orderBy("request_id", "rank").collect():
+        found.setdefault(r.request_id, []).append(r.id)
+    assert found == {1: [0, 3, 6], 2: [3, 6, 9], 3: [5, 7, 8], 6: [7]}
+    assert handed_on[0] <= 6 * 3 * 5  # requests, limit, parts; not every pair of request and review
