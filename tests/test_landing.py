@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import duck
 from vinlake.plans import landing
+from vinlake.plans.warehouse import Warehouse
 
 COLS = ["id", "country", "description", "designation", "points", "price", "province", "region_1",
         "region_2", "taster_name", "taster_twitter_handle", "title", "variety", "winery"]
@@ -137,7 +138,6 @@ def test_listing_and_duplicates(spark, sf):
 
 def test_landing_folder_of_real_files_batch_and_stream(spark, tmp_path):
     from vinlake.plans.landing import RAW_LAYER
-    from vinlake.plans.warehouse import Warehouse
     from vinlake.sources import landing as L
     from vinlake.streaming import ingest
 
@@ -167,3 +167,20 @@ def test_numbers_are_rounded_once(spark):
     cases = {"15.4999999999": 15, "15.5": 16, "-2.5": -3, "15.0": 15, "1e2": 100, "x": None, "0.49999999999999999999999": 0}
     rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", _number(F.col("t")).alias("n")).collect()
     assert {r["t"]: r["n"] for r in rows} == cases
+
+
+def test_loaded_tables_have_few_files(spark, tmp_path):
+    # Made-up reviews, small enough for one file whatever the number of shuffle partitions.
+    header = ",".join(COLS) + "\n"
+    files = [(f"{i}.csv", header + f"{i},Italy,Fresh.,,90,12,,,,,,,Merlot,Alba\n") for i in range(40)]
+    deliveries = spark.createDataFrame(files, "file_name string, content string").selectExpr(
+        "file_name", "timestamp_ntz '2026-01-01' AS landed_at", "content", "CAST(NULL AS binary) AS content_gzip")
+    wh, before = Warehouse(spark, str(tmp_path)), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        landing.load_deliveries(wh, deliveries, 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    rows = wh.read("bronze", "raw_reviews")
+    assert rows.count() == 40
+    assert len(rows.inputFiles()) < 10
