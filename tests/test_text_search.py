@@ -282,3 +282,21 @@ def test_parts_hand_on_only_the_best_documents_of_each_request(spark, monkeypatc
         found.setdefault(r.request_id, []).append(r.id)
     assert found == {1: [0, 3, 6], 2: [3, 6, 9], 3: [5, 7, 8], 6: [7]}
     assert handed_on[0] <= 6 * 3 * 5  # requests, limit, parts; not every pair of request and review
+
+
+def test_postings_of_a_frequent_term_are_not_gathered_in_one_task(spark):
+    from pyspark.sql import functions as F
+
+    from vinlake.operators import search as s
+
+    post = spark.range(0, 1000, 1, 8).selectExpr("id", "IF(id < 0, 'red', 'wine') AS term", "1L AS tf", "5L AS doc_length")
+    terms = spark.range(0, 1000, 1, 8).selectExpr("IF(id = 0, 'wine', string(id)) AS term", "1000D AS df")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table of all terms were large
+    try:
+        scores = s.score_terms(post, terms.where("term IN ('red', 'wine')"), F.lit(1000.0), F.lit(5.0))
+        assert scores.count() == 1000
+        plan = scores._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
